@@ -17,8 +17,9 @@ def certainty(confidence: Column) -> Column:
 
     Spark rounds the decimal form of the double (0.125 gives 0.13), and the
     rounded value is then printed, so printing never rounds a second time.
+    A null must not reach the formatter, which prints it as ``nu``.
     """
-    return F.coalesce(F.format_string("%.2f", F.round(confidence, 2)), F.lit("n/a"))
+    return F.when(confidence.isNull(), F.lit("n/a")).otherwise(F.format_string("%.2f", F.round(confidence, 2)))
 
 
 def plain_report(answer: Column, cited: Column, confidence: Column, context: Column) -> Column:
