@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.functions.hashing import hash_encode_sentences
@@ -29,14 +29,16 @@ from papersift.plans.lake_jobs import DEFAULT_SOURCE
 from papersift.plans.search_jobs import stored_sentence_vectors
 from papersift.session import new_location
 from papersift.sources import delivery
-from papersift.sources.tables import read_table
 
 BATCH_COLUMN = "batch_id"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in ``folder`` (files named ``<name>*.parquet``)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    """Stream the Parquet files of one table in ``folder`` (files named ``<name>*.parquet``).
+
+    New files dropped into the folder later are picked up by the next run.
+    """
+    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
