@@ -13,7 +13,7 @@ from papersift.operators.numbering import SHARD_SIZE, shard_label, with_ordinal
 from papersift.operators.upsert import upsert_replace
 from papersift.plans.common import DEFAULT_ENCODER, current_runs, paper_records
 from papersift.plans.lake_jobs import document_store
-from papersift.session import new_location, write_parquet
+from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources import delivery
 from papersift.sources.tables import read_table
 
@@ -26,14 +26,14 @@ def delivery_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_delivery(lines: DataFrame, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
-                  size: int = SHARD_SIZE) -> DataFrame:
+                  size: int = SHARD_SIZE, classified: bool = False) -> DataFrame:
     """Accepted, distinct lines as lake records with one landing time and a shard.
 
     Byte-identical lines count once. Rows are numbered by ``(id, line)`` in
     code-point order without a single-task numbering, and each block of
     ``size`` positions forms a shard.
     """
-    recs = delivery.accepted_records(lines)
+    recs = delivery.accepted_records(lines, classified)
     cols = [c for c in recs.columns if c not in ("line", "line_no")]
     # One row per distinct line text; the first line number is kept for audit.
     distinct = recs.groupBy("line").agg(
@@ -55,9 +55,10 @@ def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str
     Every dump field is written to the lake, partitioned by shard; the result
     lists the landed rows.
     """
-    lines = delivery_lines(spark, root)
-    write_parquet(delivery.rejected_lines(lines), new_location(spark, "quarantine"))
-    landed = land_delivery(lines, landed_at, size)
+    # The strict JSON check runs once; quarantine and landing read its result.
+    verdicts = cut_lineage(delivery.classify_lines(delivery_lines(spark, root)))
+    write_parquet(delivery.rejected_lines(verdicts, classified=True), new_location(spark, "quarantine"))
+    landed = land_delivery(verdicts, landed_at, size, classified=True)
     lake = write_parquet(landed.drop("line"), new_location(spark, "lake"), partition_by=["shard"])
     return lake.select(
         "id", "title", "categories", "abstract", "update_date",

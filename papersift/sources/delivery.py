@@ -65,13 +65,14 @@ def version_count(versions: Column) -> Column:
     return F.when(versions.isNull(), F.lit(0)).otherwise(F.size(versions)).cast("int")
 
 
-def accepted_records(lines: DataFrame) -> DataFrame:
+def accepted_records(lines: DataFrame, classified: bool = False) -> DataFrame:
     """Accepted lines with the record's fields, under lake column names.
 
     ``id`` is the trimmed id; every other dump field is kept as written.
+    Pass ``classified=True`` when ``lines`` already carries ``reason`` and ``id``.
     """
-    classified = classify_lines(lines).where(F.col("reason").isNull())
-    parsed = classified.withColumn("_r", parse_record(F.col("line")))
+    verdicts = lines if classified else classify_lines(lines)
+    parsed = verdicts.where(F.col("reason").isNull()).withColumn("_r", parse_record(F.col("line")))
     fields = [f.name for f in DUMP_SCHEMA.fields if f.name != "id"]
     return parsed.select(
         "line_no", "line", "id",
@@ -87,6 +88,7 @@ def latest_line_per_id(lines: DataFrame) -> DataFrame:
     return recs.groupBy("id").agg(latest).select("id", "_l.*")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, classified: bool = False) -> DataFrame:
     """``line_no, line, reason`` of every line that cannot be landed."""
-    return classify_lines(lines).where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    verdicts = lines if classified else classify_lines(lines)
+    return verdicts.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
