@@ -250,12 +250,14 @@ def embed_queries(queries: DataFrame, encoder, text: str = "text", out: str = "e
     return queries.withColumn(out, _embed(F.col(text)))
 
 
-def extract_answers(contexts: DataFrame, reader, key: str = "question_id", question: str = "question",
+def extract_answers(contexts: DataFrame, reader, question: str = "question",
                     context: str = "context") -> DataFrame:
-    """``<key>, answer, confidence`` from the reader over ``(key, question, context)`` rows."""
+    """The input rows plus ``answer`` and ``confidence`` from the reader.
+
+    Every input column passes through, so no join back to the input is needed.
+    """
     spec = reader
-    schema = T.StructType([
-        contexts.schema[key],
+    schema = T.StructType(list(contexts.schema.fields) + [
         T.StructField("answer", T.StringType()),
         T.StructField("confidence", T.DoubleType()),
     ])
@@ -264,29 +266,27 @@ def extract_answers(contexts: DataFrame, reader, key: str = "question_id", quest
         read = _loaded(spec)
         for pdf in batches:
             answers, scores = read(list(pdf[question]), list(pdf[context]))
-            yield pd.DataFrame({key: pdf[key], "answer": answers, "confidence": pd.Series(scores, dtype="float64")})
+            yield pdf.assign(answer=answers, confidence=pd.Series(scores, index=pdf.index, dtype="float64"))
 
-    return contexts.select(key, question, context).mapInPandas(run, schema)
+    return contexts.mapInPandas(run, schema)
 
 
 def generate_answers(prompts: DataFrame, generator, max_tokens: int = 256, stop: str | None = None,
-                     key: str = "question_id", prompt: str = "prompt", partitions: int | None = None) -> DataFrame:
-    """``<key>, answer``: the generator's completion of each prompt, without echoing it.
+                     prompt: str = "prompt", partitions: int | None = None) -> DataFrame:
+    """The input rows plus ``answer``, the generator's completion of each prompt (not echoing it).
 
     Generation is slow per row, so ``partitions`` spreads prompts over more
     tasks than the input has.
     """
     spec = generator
-    schema = T.StructType([prompts.schema[key], T.StructField("answer", T.StringType())])
+    schema = T.StructType(list(prompts.schema.fields) + [T.StructField("answer", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         generate = _loaded(spec)
         for pdf in batches:
-            yield pd.DataFrame({key: pdf[key], "answer": generate(list(pdf[prompt]), max_tokens, stop)})
+            yield pdf.assign(answer=generate(list(pdf[prompt]), max_tokens, stop))
 
-    rows = prompts.select(key, prompt)
-    if partitions:
-        rows = rows.repartition(partitions)
+    rows = prompts.repartition(partitions) if partitions else prompts
     return rows.mapInPandas(run, schema)
 
 

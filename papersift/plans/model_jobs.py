@@ -48,7 +48,7 @@ def answer_extractive(spark: SparkSession, root: str, reader=None, k: int = 1, t
     rows = cited.join(ctx, "question_id").select(
         "question_id", "question", "cited", F.col("extractive_context").alias("context"))
     answers = models.extract_answers(rows, reader)
-    out = rows.join(answers, "question_id").select(
+    out = answers.select(
         "question_id", "cited", "context", "answer", "confidence",
         models.confident(F.col("confidence"), threshold).alias("confident"),
         F.lit(reader.model_id).alias("reader_id"))
@@ -80,7 +80,7 @@ def answer_generative(spark: SparkSession, root: str, generator=None, template_i
         F.concat(F.lit(t.user_open), body, F.lit(t.turn_close), F.lit(t.assistant_open)).alias("prompt"))
     answers = models.generate_answers(prompts, generator, max_tokens=g.max_new_tokens or 256,
                                       stop=g.stop_marker)
-    out = prompts.join(answers, "question_id").select(
+    out = answers.select(
         "question_id", "cited", "answer", F.lit(generator.model_id).alias("generator_id"))
     return write_parquet(out, new_location(spark, "answers_generative"))
 
