@@ -49,17 +49,27 @@ def land_delivery(lines: DataFrame, landed_at: dt.datetime | str = DEFAULT_LANDE
 
 
 def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
-                    size: int = SHARD_SIZE) -> DataFrame:
+                    size: int = SHARD_SIZE, lake: str | None = None) -> DataFrame:
     """Land a delivery: quarantine bad lines, write accepted records by shard.
 
     Every dump field is written to the lake, partitioned by shard; the result
-    lists the landed rows.
+    lists the landed rows. With ``lake`` the records go to that folder and
+    replace only the shards this delivery writes, so a rerun after a stop
+    leaves the same lake without repeated records; otherwise a new folder is
+    used.
     """
     # The strict JSON check runs once; quarantine and landing read its result.
     verdicts = cut_lineage(delivery.classify_lines(delivery_lines(spark, root)))
     write_parquet(delivery.rejected_lines(verdicts, classified=True), new_location(spark, "quarantine"))
-    landed = land_delivery(verdicts, landed_at, size, classified=True)
-    lake = write_parquet(landed.drop("line"), new_location(spark, "lake"), partition_by=["shard"])
+    landed = land_delivery(verdicts, landed_at, size, classified=True).drop("line")
+    if lake is None:
+        lake_df = write_parquet(landed, new_location(spark, "lake"), partition_by=["shard"])
+    else:
+        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("shard").parquet(lake))
+        written = spark.read.parquet(lake)
+        lake_df = written.join(landed.select("shard").distinct(), "shard", "left_semi")
+    lake = lake_df
     return lake.select(
         "id", "title", "categories", "abstract", "update_date",
         delivery.version_count(F.col("versions")).alias("version_count"),

@@ -19,7 +19,7 @@ from papersift.operators.prefilter import match_patterns
 from papersift.operators.numbering import SHARD_SIZE, assign_shards as shard_ids
 from papersift.operators.upsert import upsert_replace
 from papersift.plans.common import DEFAULT_ENCODER, current_runs, current_texts, paper_records
-from papersift.session import new_location, write_parquet
+from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources.tables import read_table
 
 DEFAULT_SOURCE = "lake/papers"
@@ -154,31 +154,37 @@ def partition_lake_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
     return lake.select("id", "landed_at", "landing_day")
 
 
-def preprocess_new_landings(spark: SparkSession, root: str,
-                            since: dt.datetime | str = "2024-06-15T00:00:00",
-                            source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Store rows of the papers landed after ``since``, from their current record.
+def changed_since(records: DataFrame, since, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Store rows of the papers with a landing after ``since``, from their current record.
 
-    Only changed ids are rebuilt; each from its current record over the whole
-    lake, so an older landing that arrives late does not win.
+    Each changed paper is rebuilt from its current record over the whole lake,
+    so an older landing that arrives late does not win.
     """
-    records = paper_records(spark, root)
     since_ts = F.lit(since).cast("timestamp_ntz")
     changed = records.where(parse_landing_time(F.col("landed_at")) > since_ts).select("id").distinct()
-    affected = records.join(changed, "id", "left_semi")
-    return document_store(affected, source)
-
+    return document_store(records.join(changed, "id", "left_semi"), source)
 
-def upsert_new_landings(spark: SparkSession, root: str, store: DataFrame,
-                        since: dt.datetime | str, source: str = DEFAULT_SOURCE) -> tuple[DataFrame, object]:
-    """Upsert the changed papers into ``store``; returns the new store and the next ``since``.
 
-    The next ``since`` is the latest landing seen, so a rerun from it finds
-    only records landed afterwards.
+def preprocess_new_landings(spark: SparkSession, root: str,
+                            since: dt.datetime | str = "2024-06-15T00:00:00",
+                            source: str = DEFAULT_SOURCE, store: DataFrame | None = None) -> DataFrame:
+    """Bring the store up to date with the records landed after ``since``.
+
+    The changed papers are upserted by ``doc_id`` into ``store`` (by default
+    the store built from the records landed up to ``since``); the new store is
+    written to a new location, and the next ``since`` (the latest landing
+    seen) is recorded beside it in a one-row ``state`` table, so a scheduled
+    or stopped run resumes from there. Rerunning with the same ``since``
+    changes nothing. Returns the upserted rows.
     """
-    updates = preprocess_new_landings(spark, root, since, source)
-    merged = upsert_replace(store, updates, "doc_id")
-    path = new_location(spark, "store")
-    out = write_parquet(merged, path)
-    next_since = out.agg(F.max("ingested_at")).first()[0]
-    return out, next_since
+    records = paper_records(spark, root)
+    updates = cut_lineage(changed_since(records, since, source))
+    if store is None:
+        up_to = records.where(~(parse_landing_time(F.col("landed_at")) > F.lit(since).cast("timestamp_ntz")))
+        store = document_store(up_to, source)
+    base = new_location(spark, "store_incremental")
+    write_parquet(upsert_replace(store, updates, "doc_id"), f"{base}/store")
+    latest = records.agg(F.max(parse_landing_time(F.col("landed_at"))).alias("since"))
+    write_parquet(latest.select(F.greatest("since", F.lit(since).cast("timestamp_ntz")).alias("since")),
+                  f"{base}/state")
+    return updates

@@ -74,3 +74,26 @@ def test_lsh_recall_floor(spark, sf001):
     assert totals.f / totals.e >= 0.9
     approx = ann_jobs.approx_top_k_sentences(spark, sf001)
     assert approx.groupBy("question_id").count().where("count > 2").count() == 0
+
+
+def test_incremental_preprocessing_reaches_the_full_store(spark, odd):
+    since = "2024-06-15T00:00:00"
+    updates = lake_jobs.preprocess_new_landings(spark, odd, since=since)
+    records = spark.read.parquet(f"{odd}/paper_records.parquet")
+    from papersift.functions.timestamps import parse_landing_time
+    from papersift.operators.upsert import upsert_replace
+    before = lake_jobs.document_store(records.where(~(parse_landing_time(F.col("landed_at")) > F.lit(since).cast("timestamp_ntz"))))
+    merged = upsert_replace(before, updates, "doc_id")
+    full = lake_jobs.document_store(records)
+    key = lambda df: sorted(tuple(str(x) for x in r) for r in df.collect())
+    assert key(merged) == key(full)
+    everything = lake_jobs.preprocess_new_landings(spark, odd, since="1900-01-01T00:00:00")
+    assert key(everything) == key(full)
+
+
+def test_ingest_into_a_named_lake_is_repeatable(spark, odd, tmp_path):
+    lake = str(tmp_path / "lake")
+    first = sorted(tuple(str(x) for x in r) for r in delivery_jobs.ingest_delivery(spark, odd, lake=lake).collect())
+    again = sorted(tuple(str(x) for x in r) for r in delivery_jobs.ingest_delivery(spark, odd, lake=lake).collect())
+    assert first == again
+    assert spark.read.parquet(lake).count() == len(first)
