@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from papersift.functions.text import split_sentences
 from papersift.operators.current import current_records
@@ -15,6 +16,7 @@ from papersift.plans.common import DEFAULT_ENCODER, current_runs, paper_records
 from papersift.plans.lake_jobs import document_store
 from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources import delivery
+from papersift.sources.lake import land_raw, read_json_lines
 from papersift.sources.tables import read_table
 
 # Landing time used when a run names none, so that reruns are repeatable.
@@ -77,6 +79,25 @@ def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str
     )
 
 
+def ingest(spark: SparkSession, dump: str, lake: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
+           size: int = SHARD_SIZE, quarantine: str | None = None) -> DataFrame:
+    """Land a JSON-lines dump from files into a JSON lake partitioned by shard.
+
+    The same rules as ``ingest_delivery``: strict validation, a quarantine of
+    rejected lines with reasons, byte-identical lines landed once, one landing
+    time, shards by (id, line) order. Only the shards written are replaced,
+    so a rerun leaves the same lake. Returns the landed records read back.
+    """
+    verdicts = cut_lineage(delivery.classify_lines(read_json_lines(spark, dump).drop("source_file")))
+    write_parquet(delivery.rejected_lines(verdicts, classified=True),
+                  quarantine or new_location(spark, "quarantine"))
+    landed = land_delivery(verdicts, landed_at, size, classified=True).drop("line")
+    land_raw(landed, lake, fmt="json")
+    schema = T.StructType([f for f in landed.schema.fields if f.name != "shard"])
+    written = spark.read.schema(schema).json(lake)
+    return written.join(landed.select("shard").distinct(), "shard", "left_semi")
+
+
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every delivery line that cannot be landed, with its reason, written to a quarantine table."""
     rejected = delivery.rejected_lines(delivery_lines(spark, root))
