@@ -177,18 +177,28 @@ def stream_ingest_delivery(spark: SparkSession, root: str) -> DataFrame:
 
 def search_stream(spark: SparkSession, root: str, questions: DataFrame, out: str, checkpoint: str,
                   model_id: str = DEFAULT_ENCODER) -> DataFrame:
-    """Search each new question once against the stored vectors; returns all hits."""
+    """Search each new question once against the stored vectors; returns all hits.
+
+    The sentence vectors are read, blocked and partitioned once for the whole
+    run, so a micro-batch shuffles only its own questions; the micro-batch
+    size (files or bytes per trigger) bounds the questions one block meets.
+    """
     fresh = questions.select("question_id", "mode", "k", "id_pattern").dropDuplicates(["question_id"])
+    corpus = search.PreparedSentences(stored_sentence_vectors(spark, root, model_id))
+    vectors = question_vectors(spark, root, model_id)
 
     def build(batch: DataFrame, _: int) -> DataFrame:
         asked = batch.withColumn("k", F.coalesce(F.col("k"), default_k(F.col("mode"))).cast("int"))
-        q = asked.join(question_vectors(spark, root, model_id), "question_id").select(
+        q = asked.join(vectors, "question_id").select(
             F.col("question_id").alias("query_id"), F.col("embedding").alias("qvec"), "k",
             F.col("id_pattern").alias("pattern"))
-        hits = search.top_k_documents(stored_sentence_vectors(spark, root, model_id), q)
+        hits = search.rank_documents(corpus.candidates(q))
         return hits.withColumnRenamed("query_id", "question_id")
 
-    run_to_end(fresh, out, checkpoint, build, output_mode="append")
+    try:
+        run_to_end(fresh, out, checkpoint, build, output_mode="append")
+    finally:
+        corpus.release()
     log = _read_log(spark, out, "question_id long, rank int, doc_id string, score double, batch_id int")
     return log.select("question_id", "rank", "doc_id", "score")
 
