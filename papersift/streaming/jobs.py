@@ -17,8 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from papersift.functions.hashing import hash_encode_sentences
 from papersift.functions.text import split_sentences
@@ -133,33 +136,48 @@ def stream_embed_new_documents(spark: SparkSession, root: str) -> DataFrame:
 
 # Landing a delivery: one record per distinct accepted line.
 
+_FIRST_SEEN_OUT = T.StructType([
+    T.StructField("first_line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+])
+_FIRST_SEEN_STATE = T.StructType([T.StructField("first_line_no", T.LongType())])
+
+
+def _first_sighting(key, chunks, state):
+    """Emit a line text once, with the smallest line number of its first batch."""
+    if state.exists:
+        for _ in chunks:
+            pass
+        return
+    smallest = None
+    for pdf in chunks:
+        low = int(pdf["line_no"].min())
+        smallest = low if smallest is None else min(smallest, low)
+    state.update((smallest,))
+    yield pd.DataFrame({"first_line_no": [smallest], "line": [key[0]]})
+
+
 def ingest_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Land accepted lines once per distinct text; rejected lines go to quarantine.
 
-    The streaming aggregation keeps, per distinct line text, the smallest line
-    number seen so far in its checkpointed state; each batch writes the lines
-    it touched, and the lake view is the smallest line number per text.
+    A stateful operator keyed by the line text remembers every text already
+    landed in its checkpointed state: the first batch holding a text lands it
+    with that batch's smallest line number, and later repeats, in the same
+    run or after a restart, land nothing. The stream is read in line order,
+    so the first batch holding a text holds its smallest line number.
     """
     quarantine = f"{out}/quarantine"
     landed = f"{out}/lake"
     classified = delivery.classify_lines(lines.select("line_no", "line"))
-    rejected = classified.where(F.col("reason").isNotNull()).select(
-        "line_no", "line", "reason", F.lit(False).alias("accepted"))
-    accepted = classified.where(F.col("reason").isNull()).groupBy("line").agg(
-        F.min("line_no").alias("line_no")).select(
-        "line_no", "line", F.lit(None).cast("string").alias("reason"), F.lit(True).alias("accepted"))
-
-    def build_landed(batch: DataFrame, _: int) -> DataFrame:
-        return batch.select(F.col("line_no").alias("first_line_no"), "line")
-
-    def build_rejected(batch: DataFrame, _: int) -> DataFrame:
-        return batch.select("line_no", "line", "reason")
+    rejected = classified.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    accepted = classified.where(F.col("reason").isNull()).select("line_no", "line")
+    first = accepted.groupBy("line").applyInPandasWithState(
+        _first_sighting, _FIRST_SEEN_OUT, _FIRST_SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
 
-    run_to_end(accepted, landed, f"{checkpoint}/lake", build_landed)
-    run_to_end(rejected, quarantine, f"{checkpoint}/quarantine", build_rejected, output_mode="append")
+    run_to_end(first, landed, f"{checkpoint}/lake", lambda batch, _: batch, output_mode="append")
+    run_to_end(rejected, quarantine, f"{checkpoint}/quarantine", lambda batch, _: batch, output_mode="append")
     log = _read_log(spark, landed, "first_line_no long, line string, batch_id int")
-    first = log.groupBy("line").agg(F.min("first_line_no").alias("first_line_no"))
-    verdict = delivery.classify_lines(first)
+    verdict = delivery.classify_lines(log.select("first_line_no", "line"))
     rec = delivery.parse_record(F.col("line"))
     return verdict.select(
         "first_line_no", "id", rec["title"].alias("title"), rec["abstract"].alias("abstract"),

@@ -75,8 +75,10 @@ def test_ingest_stream_keeps_one_row_per_distinct_line(spark, odd):
     table = pq.read_table(os.path.join(odd, "delivery_lines.parquet")).sort_by("line_no")
     folder = tempfile.mkdtemp(prefix="papersift-stream-")
     work = tempfile.mkdtemp(prefix="papersift-stream-out-")
-    bounds = np.linspace(0, table.num_rows, 4).astype(int)
-    pieces = [table.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(3)]
+    # Three pieces in line order; the last repeats lines of the first two.
+    bounds = np.linspace(0, table.num_rows, 3).astype(int)
+    pieces = [table.slice(bounds[i], bounds[i + 1] - bounds[i]) for i in range(2)]
+    pieces.append(table.slice(0, table.num_rows // 2))
     _drop(folder, "delivery_lines", pieces, 0, 2)
     jobs.ingest_stream(spark, jobs.table_stream(spark, folder, "delivery_lines", max_files=1),
                        f"{work}/out", f"{work}/ck")
@@ -89,3 +91,5 @@ def test_ingest_stream_keeps_one_row_per_distinct_line(spark, odd):
         if python_verdict(line) is None and line not in first:
             first[line] = no
     assert sorted(r.first_line_no for r in got.collect()) == sorted(first.values())
+    lake = spark.read.parquet(f"{work}/out/lake")
+    assert lake.count() == lake.select("line").distinct().count() == len(first)
