@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from papersift.functions.text import split_sentences
+from papersift.functions.timestamps import stamp_ingest_time
 from papersift.operators.current import current_records
 from papersift.operators.numbering import SHARD_SIZE, shard_label, with_ordinal
 from papersift.operators.upsert import upsert_replace
@@ -41,13 +42,9 @@ def land_delivery(lines: DataFrame, landed_at: dt.datetime | str = DEFAULT_LANDE
     distinct = recs.groupBy("line").agg(
         F.min("line_no").alias("line_no"), *[F.first(c).alias(c) for c in cols])
     numbered = with_ordinal(distinct, ["id", "line"])
-    return numbered.select(
-        *cols,
-        "line_no",
-        "line",
-        F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"),
-        shard_label(F.col("ordinal"), size).alias("shard"),
-    )
+    stamped = stamp_ingest_time(numbered, landed_at)
+    return stamped.select(*cols, "line_no", "line", "landed_at",
+                          shard_label(F.col("ordinal"), size).alias("shard"))
 
 
 def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
