@@ -20,7 +20,7 @@ from papersift.plans.common import (
     question_vectors,
 )
 from papersift.plans.lake_jobs import document_store
-from papersift.session import new_location, write_parquet
+from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources.tables import read_table
 
 # Encoders a deployment can list; more than this in the models table is an error.
@@ -71,18 +71,27 @@ def embed_store_hashed(spark: SparkSession, root: str, shard: str | None = None)
     """Embed every stored sentence with the hashing encoder, optionally one shard only.
 
     The vectors are merged into the store by key with their model id; papers
-    outside the chosen shard keep their fields. Returns the embedded rows.
+    outside the chosen shard keep their fields. The vectors come from the
+    store's own rows, so the merge splits the store once into rows to embed
+    and rows to keep and stacks them again: no join of the store with itself.
+    Returns the embedded rows.
     """
-    store = document_store(paper_records(spark, root)).select("doc_id", "text", "sentences")
-    todo = store.where(F.col("text").isNotNull())
+    store = cut_lineage(document_store(paper_records(spark, root)).select("doc_id", "text", "sentences"))
     if shard is not None:
         in_shard = assign_shards(paper_records(spark, root).select("id"), "id", SHARD_SIZE).where(
-            F.col("shard") == shard).select(F.col("id").alias("doc_id"))
-        todo = todo.join(in_shard, "doc_id", "left_semi")
-    vectors = todo.select(
-        "doc_id", F.lit(HASH_MODEL_ID).alias("model_id"),
+            F.col("shard") == shard).select(F.col("id").alias("doc_id"), F.lit(True).alias("_in_shard"))
+        store = store.join(in_shard, "doc_id", "left")
+        chosen = F.col("text").isNotNull() & F.col("_in_shard").isNotNull()
+    else:
+        store = store.withColumn("_in_shard", F.lit(True))
+        chosen = F.col("text").isNotNull()
+    embedded = store.where(chosen).select(
+        "doc_id", "text", "sentences", F.lit(HASH_MODEL_ID).alias("model_id"),
         hash_encode_sentences(F.col("sentences")).alias("embeddings"))
-    written = write_parquet(upsert_merge(store, vectors, "doc_id"), new_location(spark, "store"))
+    kept = store.where(~chosen).select(
+        "doc_id", "text", "sentences", F.lit(None).cast("string").alias("model_id"),
+        F.lit(None).cast("array<array<double>>").alias("embeddings"))
+    written = write_parquet(embedded.unionByName(kept), new_location(spark, "store"))
     return written.where(F.col("model_id").isNotNull()).select("doc_id", "model_id", "embeddings")
 
 

@@ -97,3 +97,10 @@ def test_ingest_into_a_named_lake_is_repeatable(spark, odd, tmp_path):
     again = sorted(tuple(str(x) for x in r) for r in delivery_jobs.ingest_delivery(spark, odd, lake=lake).collect())
     assert first == again
     assert spark.read.parquet(lake).count() == len(first)
+
+
+def test_hashed_embedding_of_one_shard_leaves_others_unembedded(spark, odd):
+    every = {r.doc_id: r.embeddings for r in store_jobs.embed_store_hashed(spark, odd).collect()}
+    first = {r.doc_id: r.embeddings for r in store_jobs.embed_store_hashed(spark, odd, shard="10k").collect()}
+    assert first == every
+    assert store_jobs.embed_store_hashed(spark, odd, shard="20k").count() == 0
