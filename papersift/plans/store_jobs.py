@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.functions.hashing import HASH_MODEL_ID, hash_encode_sentences
-from papersift.functions.text import split_sentences
 from papersift.functions.vectors import cosine_similarity
 from papersift.operators.numbering import SHARD_SIZE, assign_shards
 from papersift.operators.upsert import upsert_merge
