@@ -169,13 +169,26 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
     quarantine = f"{out}/quarantine"
     landed = f"{out}/lake"
     classified = delivery.classify_lines(lines.select("line_no", "line"))
-    rejected = classified.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
+    rejected = classified.where(F.col("reason").isNotNull()).select(
+        F.col("line_no").alias("first_line_no"), "line", "reason")
     accepted = classified.where(F.col("reason").isNull()).select("line_no", "line")
     first = accepted.groupBy("line").applyInPandasWithState(
         _first_sighting, _FIRST_SEEN_OUT, _FIRST_SEEN_STATE, "append", GroupStateTimeout.NoTimeout)
+    # One query: the check runs once per line; each batch is split by kind.
+    both = first.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected)
 
-    run_to_end(first, landed, f"{checkpoint}/lake", lambda batch, _: batch, output_mode="append")
-    run_to_end(rejected, quarantine, f"{checkpoint}/quarantine", lambda batch, _: batch, output_mode="append")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.where(F.col("reason").isNull()).select("first_line_no", "line").write.mode("overwrite").parquet(
+            f"{landed}/{BATCH_COLUMN}={batch_id}")
+        batch.where(F.col("reason").isNotNull()).select(
+            F.col("first_line_no").alias("line_no"), "line", "reason").write.mode("overwrite").parquet(
+            f"{quarantine}/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
+
+    query = (both.writeStream.outputMode("append").foreachBatch(write)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
     log = _read_log(spark, landed, "first_line_no long, line string, batch_id int")
     verdict = delivery.classify_lines(log.select("first_line_no", "line"))
     rec = delivery.parse_record(F.col("line"))

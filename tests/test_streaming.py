@@ -93,3 +93,7 @@ def test_ingest_stream_keeps_one_row_per_distinct_line(spark, odd):
     assert sorted(r.first_line_no for r in got.collect()) == sorted(first.values())
     lake = spark.read.parquet(f"{work}/out/lake")
     assert lake.count() == lake.select("line").distinct().count() == len(first)
+    quarantined = {r.line_no for r in spark.read.parquet(f"{work}/out/quarantine").collect()}
+    rejected = {no for no, line in zip(table.column("line_no").to_pylist(), table.column("line").to_pylist())
+                if python_verdict(line) is not None}
+    assert quarantined == rejected
