@@ -12,6 +12,7 @@ offset plus its position inside the partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,14 +24,20 @@ SHARD_SIZE = 10_000
 
 
 def with_ordinal(df: DataFrame, order: Sequence[str], name: str = "ordinal",
-                 partitions: int | None = None) -> DataFrame:
+                 partitions: int | None = None, rows_per_partition: int = 2_000_000) -> DataFrame:
     """Add a zero-based, gap-free ordinal following ``order`` (ascending).
 
-    Rows must be unique on ``order`` for the result to be repeatable.
+    Rows must be unique on ``order`` for the result to be repeatable. Without
+    ``partitions`` the number of ranges grows with the row count, so that no
+    range holds much more than ``rows_per_partition`` rows.
     """
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    if partitions is None:
+        df = cut_lineage(df)
+        rows = df.count()
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         math.ceil(rows / rows_per_partition), 1)
+    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     ranged = cut_lineage(ranged)
     tagged = ranged.select(
         "*",
