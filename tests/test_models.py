@@ -54,3 +54,35 @@ def test_answer_jobs_cover_every_question_with_a_vector(spark, sf001):
     assert ext.where("cited is null or size(cited) > 1").count() == 0
     assert gen.where("size(cited) > 3").count() == 0
     assert ext.where("confident and confidence < 0.5").count() == 0
+
+
+def test_generative_answers_match_a_python_reconstruction(spark, sf001):
+    from papersift.plans.common import current_texts
+    from papersift.plans.search_jobs import search_hits
+
+    gen = {r.question_id: (list(r.cited), r.answer) for r in model_jobs.answer_generative(spark, sf001).collect()}
+    hits = {}
+    for r in search_hits(spark, sf001, k=3).collect():
+        hits.setdefault(r.question_id, []).append((r.rank, r.doc_id))
+    texts = {r.doc_id: r.text for r in current_texts(spark, sf001).collect()}
+    for qid, (cited, answer) in gen.items():
+        want_cited = [d for _, d in sorted(hits.get(qid, []))]
+        assert cited == want_cited
+        context = "\n".join(texts[d] for d in want_cited if texts.get(d) is not None)
+        sources = context.split("[[halt]]", 1)[0]
+        assert answer == " ".join(sources.split()[:256])
+
+
+def test_lsh_index_rows_and_buckets(spark, sf001):
+    from papersift.plans import ann_jobs, search_jobs
+
+    index = ann_jobs.build_lsh_index(spark, sf001).collect()
+    vectors = search_jobs.stored_sentence_vectors(spark, sf001).collect()
+    nonzero = [v for v in vectors if any(x != 0 for x in v.vec)]
+    assert len(index) == len(nonzero)
+    by_vec = {}
+    for r in index:
+        assert len(r.buckets) == 2
+        assert abs(sum(x * x for x in r.embedding) - 1.0) < 1e-9
+        by_vec.setdefault(tuple(round(x, 12) for x in r.embedding), set()).add(tuple(r.buckets))
+    assert all(len(b) == 1 for b in by_vec.values())
