@@ -37,3 +37,15 @@ def test_scans_read_only_needed_columns(spark, sf001, capsys):
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,x)]" in plan
     vectors = spark.createDataFrame([([1.0, 0.0], [0.0, 1.0])], "a array<double>, b array<double>")
     assert vectors.select(cosine_similarity(F.col("a"), F.col("b")).alias("c")).first().c == 0.0
+
+
+def test_source_filter_is_pushed_to_the_scan(spark, tmp_path, capsys):
+    from papersift.operators.corpus import filter_by_source
+
+    path = str(tmp_path / "store")
+    spark.createDataFrame([("a", "t", "s1"), ("b", "u", "s2")], "doc_id string, text string, source string") \
+        .write.parquet(path)
+    df = filter_by_source(spark.read.parquet(path), "s2").select("doc_id")
+    plan = plan_of(df, capsys)
+    assert "EqualTo(source,s2)" in plan
+    assert [r.doc_id for r in df.collect()] == ["b"]
