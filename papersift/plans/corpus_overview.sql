@@ -13,7 +13,7 @@ runs AS (SELECT doc_id, arg_max(embeddings, embedded_at) AS embeddings
          GROUP BY doc_id)
 SELECT (SELECT count(DISTINCT id) FROM paper_records) AS documents,
        (SELECT count(DISTINCT id) FROM paper_records) AS matching,
-       (SELECT coalesce(sum(len(list_transform(string_split(regexp_replace(abstract, '([.!?]) +', '\1' || chr(31), 'g'), chr(31)),
-                      lambda x: regexp_replace(x, '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')))), 0) FROM cur WHERE abstract IS NOT NULL) AS sentences,
+       (SELECT CAST(coalesce(sum(len(list_transform(string_split(regexp_replace(abstract, '([.!?]) +', '\1' || chr(31), 'g'), chr(31)),
+                      lambda x: regexp_replace(x, '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')))), 0) AS BIGINT) FROM cur WHERE abstract IS NOT NULL) AS sentences,
        (SELECT count(*) FROM runs) AS embedded,
-       (SELECT coalesce(sum(len(embeddings)), 0) FROM runs) AS vector_rows
+       (SELECT CAST(coalesce(sum(len(embeddings)), 0) AS BIGINT) FROM runs) AS vector_rows

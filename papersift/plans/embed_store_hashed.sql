@@ -11,5 +11,5 @@ WITH cur AS (
 s AS (SELECT id, CASE WHEN abstract IS NOT NULL THEN list_transform(list_transform(string_split(regexp_replace(abstract, '([.!?]) +', '\1' || chr(31), 'g'), chr(31)),
                       lambda x: regexp_replace(x, '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')), lambda s: regexp_replace(s, '[\r\n]', ' ', 'g')) END AS sentences FROM cur WHERE abstract IS NOT NULL)
 SELECT id AS doc_id, 'hash-384' AS model_id,
-       list_transform(sentences, lambda s: list_transform(range(384), lambda i: coalesce(list_sum(list_transform(list_filter(list_transform(regexp_extract_all(lower(s), '[\pL\pN]+'), lambda w: ('0x' || substr(md5(w), 1, 8))::BIGINT), lambda x: x % 384 = i), lambda x: CASE WHEN x >= 2147483648 THEN -1.0 ELSE 1.0 END)), 0.0))) AS embeddings
+       list_transform(sentences, lambda s: list_transform(range(384), lambda i: coalesce(list_sum(list_transform(list_filter(list_transform(regexp_extract_all(lower(s), '[\pL\pN]+'), lambda w: ('0x' || substr(md5(w), 1, 8))::BIGINT), lambda x: x % 384 = i), lambda x: CASE WHEN x >= 2147483648 THEN -1.0::DOUBLE ELSE 1.0::DOUBLE END)), 0.0::DOUBLE))) AS embeddings
 FROM s
