@@ -66,7 +66,9 @@ def test_blocks_never_change_the_top_k(data, q, k, blocks, seed, level):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.floats(-5, 5), min_size=4, max_size=4), st.lists(st.floats(-5, 5), min_size=4, max_size=4),
+# Components on a 0.01 grid: squares of far smaller magnitudes underflow in any float form.
+@given(st.lists(st.integers(-500, 500).map(lambda x: x / 100), min_size=4, max_size=4),
+       st.lists(st.integers(-500, 500).map(lambda x: x / 100), min_size=4, max_size=4),
        st.floats(0.1, 100))
 def test_cosine_is_symmetric_and_scale_free(a, b, scale):
     a, b = np.array([a]), np.array([b])
