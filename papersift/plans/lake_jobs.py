@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papersift.functions.arrays import size_or_null
 from papersift.functions.text import (
     clean_escaped_line_breaks,
     primary_category,
@@ -38,7 +39,7 @@ def current_papers(spark: SparkSession, root: str) -> DataFrame:
         "abstract",
         "update_date",
         primary_category(F.col("categories")).alias("primary_category"),
-        F.size("versions").cast("int").alias("version_count"),
+        size_or_null("versions").cast("int").alias("version_count"),
         "landed_at",
         "landings",
     )
@@ -115,10 +116,10 @@ def corpus_overview(spark: SparkSession, root: str, pattern: str | None = None,
     id_counts = ids.agg(
         F.count(F.lit(1)).alias("documents"), F.count_if(match).alias("matching"))
     texts = current_texts(spark, root).where(F.col("text").isNotNull())
-    sentences = texts.agg(F.sum(F.size(split_sentences(F.col("text")))).alias("sentences"))
+    sentences = texts.agg(F.sum(size_or_null(split_sentences(F.col("text")))).alias("sentences"))
     runs = current_runs(spark, root, model_id, landed_only=True)
     vectors = runs.agg(
-        F.count(F.lit(1)).alias("embedded"), F.sum(F.size("embeddings")).alias("vector_rows"))
+        F.count(F.lit(1)).alias("embedded"), F.sum(size_or_null("embeddings")).alias("vector_rows"))
     # Three one-row aggregates stacked and folded into one row.
     out = id_counts.unionByName(sentences, allowMissingColumns=True).unionByName(
         vectors, allowMissingColumns=True)

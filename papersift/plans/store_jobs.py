@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papersift.functions.arrays import size_or_null
 from papersift.functions.hashing import HASH_MODEL_ID, hash_encode_sentences
 from papersift.functions.vectors import cosine_similarity
 from papersift.operators.numbering import SHARD_SIZE, assign_shards
@@ -117,12 +118,12 @@ def embedding_alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     encoders = active_encoders(spark, root)
     ids = landed_ids(spark, root)
     texts = current_sentences(spark, root).select(
-        "doc_id", F.size("sentences").cast("int").alias("sentence_count"), F.lit(True).alias("_landed"))
+        "doc_id", size_or_null("sentences").cast("int").alias("sentence_count"), F.lit(True).alias("_landed"))
     expected = ids.select("doc_id", F.explode(F.array(*[F.lit(m) for m in encoders])).alias("model_id")) \
         if encoders else ids.select("doc_id", F.lit(None).cast("string").alias("model_id")).where(F.lit(False))
     dv = read_table(spark, root, "doc_vectors")
     latest = dv.groupBy("doc_id", "model_id").agg(F.max(F.struct("embedded_at", "embeddings")).alias("_r"))
-    vectors = latest.select("doc_id", "model_id", F.size("_r.embeddings").cast("int").alias("vector_count"))
+    vectors = latest.select("doc_id", "model_id", size_or_null("_r.embeddings").cast("int").alias("vector_count"))
     pairs = expected.join(vectors, ["doc_id", "model_id"], "full_outer").join(texts, "doc_id", "left")
     status = (
         F.when(F.col("_landed").isNull(), F.lit("orphan"))
@@ -137,9 +138,9 @@ def embedding_alignment_audit(spark: SparkSession, root: str) -> DataFrame:
 def embedding_backlog(spark: SparkSession, root: str, model_id: str = DEFAULT_ENCODER) -> DataFrame:
     """Papers an embedding run of one encoder still has to process, with the reason."""
     texts = current_sentences(spark, root).where(F.col("text").isNotNull()).select(
-        "doc_id", "landed_at", F.size("sentences").alias("sentence_count"))
+        "doc_id", "landed_at", size_or_null("sentences").alias("sentence_count"))
     runs = current_runs(spark, root, model_id).select(
-        "doc_id", "embedded_at", F.size("embeddings").alias("vector_count"))
+        "doc_id", "embedded_at", size_or_null("embeddings").alias("vector_count"))
     joined = texts.join(runs, "doc_id", "left")
     reason = (
         F.when(F.col("embedded_at").isNull(), F.lit("missing"))
