@@ -1,13 +1,17 @@
 """Text expressions: sentence splitting, cleaning and tokens.
 
-All of these are built-in Spark expressions, evaluated in the JVM without a
-Python hop.
+All of these but ``nfc`` are built-in Spark expressions, evaluated in the
+JVM without a Python hop.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A cut is a run of plain spaces (U+0020 only) right after '.', '!' or '?';
 # the mark stays with the left piece, and a line break after a mark never cuts.
@@ -78,3 +82,19 @@ def tokens(text: Column) -> Column:
 def primary_category(categories: Column) -> Column:
     """The first space-separated category code (all of it if no space)."""
     return F.substring_index(categories, " ", 1)
+
+
+@F.pandas_udf(T.StringType())
+def nfc(texts: pd.Series) -> pd.Series:
+    """Unicode NFC form (Spark SQL has no normalisation function)."""
+    return texts.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
+def question_key(text: Column) -> Column:
+    """A question's text with case, Unicode form and runs of white space folded.
+
+    NFC first, then lower case, then every run of white space to one space,
+    trimmed at both ends.
+    """
+    folded = F.lower(nfc(text))
+    return strip_edges(F.regexp_replace(folded, F.lit(rf"(?U){_WS}+"), F.lit(" ")))
