@@ -52,22 +52,22 @@ def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str
     """Land a delivery: quarantine bad lines, write accepted records by shard.
 
     Every dump field is written to the lake, partitioned by shard; the result
-    lists the landed rows. With ``lake`` the records go to that folder and
-    replace only the shards this delivery writes, so a rerun after a stop
-    leaves the same lake without repeated records; otherwise a new folder is
-    used.
+    lists the landed rows. With ``lake`` the records are appended to that
+    folder, skipping those already landed (same id and line digest), so a
+    rerun after a stop leaves the same lake without repeated records and
+    nothing landed before is removed; otherwise a new folder is used.
     """
     # The strict JSON check runs once; quarantine and landing read its result.
     verdicts = cut_lineage(delivery.classify_lines(delivery_lines(spark, root)))
     write_parquet(delivery.rejected_lines(verdicts, classified=True), new_location(spark, "quarantine"))
-    landed = land_delivery(verdicts, landed_at, size, classified=True).drop("line")
+    landed = land_delivery(verdicts, landed_at, size, classified=True)
+    landed = landed.withColumn("line_sha256", F.sha2("line", 256)).drop("line")
     if lake is None:
         lake_df = write_parquet(landed, new_location(spark, "lake"), partition_by=["shard"])
     else:
-        (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("shard").parquet(lake))
-        written = spark.read.parquet(lake)
-        lake_df = written.join(landed.select("shard").distinct(), "shard", "left_semi")
+        land_raw(landed, lake, fmt="parquet", key=["id", "line_sha256"])
+        lake_df = spark.read.parquet(lake).join(landed.select("id", "line_sha256"), ["id", "line_sha256"],
+                                                "left_semi")
     lake = lake_df
     return lake.select(
         "id", "title", "categories", "abstract", "update_date",
@@ -82,17 +82,19 @@ def ingest(spark: SparkSession, dump: str, lake: str, landed_at: dt.datetime | s
 
     The same rules as ``ingest_delivery``: strict validation, a quarantine of
     rejected lines with reasons, byte-identical lines landed once, one landing
-    time, shards by (id, line) order. Only the shards written are replaced,
-    so a rerun leaves the same lake. Returns the landed records read back.
+    time, shards by (id, line) order. The lake is append-only and a record
+    already landed (same id and line digest) is skipped, so a rerun leaves
+    the same lake. Returns the delivery's records read back from the lake.
     """
     verdicts = cut_lineage(delivery.classify_lines(read_json_lines(spark, dump).drop("source_file")))
     write_parquet(delivery.rejected_lines(verdicts, classified=True),
                   quarantine or new_location(spark, "quarantine"))
-    landed = land_delivery(verdicts, landed_at, size, classified=True).drop("line")
-    land_raw(landed, lake, fmt="json")
+    landed = land_delivery(verdicts, landed_at, size, classified=True)
+    landed = landed.withColumn("line_sha256", F.sha2("line", 256)).drop("line")
+    land_raw(landed, lake, fmt="json", key=["id", "line_sha256"])
     schema = T.StructType([f for f in landed.schema.fields if f.name != "shard"])
     written = spark.read.schema(schema).json(lake)
-    return written.join(landed.select("shard").distinct(), "shard", "left_semi")
+    return written.join(landed.select("id", "line_sha256"), ["id", "line_sha256"], "left_semi")
 
 
 def quarantine_bad_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,13 @@ dump read from files and a dump held as a table of lines land the same way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papersift.session import cut_lineage
 from papersift.sources import delivery
 
 
@@ -43,19 +47,26 @@ def read_json_corpus(spark: SparkSession, path: str, recursive: bool = False) ->
 
 
 def land_raw(df: DataFrame, path: str, fmt: str = "json", partition: str = "shard",
-             replace_partitions: bool = True) -> None:
-    """Write records, all fields kept, to ``path`` in folders by ``partition``.
-
-    One file per task and folder instead of one object per record. With
-    ``replace_partitions`` only the folders this write touches are replaced,
-    so rerunning a landing leaves the same lake.
+             key: Sequence[str] | None = None) -> DataFrame:
+    """Append records, all fields kept, to ``path`` in folders by ``partition``.
+
+    One file per task and folder instead of one object per record. The lake
+    is append-only: with ``key``, records whose key is already in the lake
+    are skipped, so rerunning a landing after a stop adds only what is
+    missing and never repeats a record; nothing already landed is removed.
+    Returns the records appended.
     """
-    writer = df.write.partitionBy(partition).format(fmt)
-    if replace_partitions:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.save(path)
+    spark = df.sparkSession
+    fresh = df
+    if key:
+        try:
+            landed = spark.read.format(fmt).schema(df.schema).load(path).select(*key)
+            fresh = df.join(landed, list(key), "left_anti")
+        except AnalysisException:
+            fresh = df
+    fresh = cut_lineage(fresh)
+    fresh.write.partitionBy(partition).format(fmt).mode("append").save(path)
+    return fresh
 
 
 def source_folder(path_col: Column) -> Column:

@@ -1,10 +1,12 @@
 """Structured Streaming jobs that keep the lake, the store and the hits current.
 
 Every job reads a table as a file stream, keeps its progress and keyed state
-in a checkpoint folder, and writes each micro-batch with ``foreachBatch`` into
-its own folder named by the batch id. A batch replayed after a failure
-overwrites its own folder, so the sinks are exactly-once; a stopped job
-restarts from its checkpoint without loss or repeats.
+in a checkpoint folder, and appends each micro-batch with ``foreachBatch``
+into a folder named by its batch id. A batch replayed after a failure holds
+the same rows and appends them again; readers collapse identical rows (or
+take the latest row per key), so nothing is ever deleted and the result is
+exactly-once. A stopped job restarts from its checkpoint without loss or
+repeats.
 
 Keyed upserts use a log-structured store: each batch folder holds the new
 current rows of the keys that batch touched, and the store is the row of the
@@ -52,7 +54,7 @@ def _batch_writer(out: str, build: Callable[[DataFrame, int], DataFrame | None])
     def write(batch: DataFrame, batch_id: int) -> None:
         result = build(batch, batch_id)
         if result is not None:
-            result.write.mode("overwrite").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
+            result.write.mode("append").parquet(f"{out}/{BATCH_COLUMN}={batch_id}")
     return write
 
 
@@ -179,10 +181,10 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.where(F.col("reason").isNull()).select("first_line_no", "line").write.mode("overwrite").parquet(
+        batch.where(F.col("reason").isNull()).select("first_line_no", "line").write.mode("append").parquet(
             f"{landed}/{BATCH_COLUMN}={batch_id}")
         batch.where(F.col("reason").isNotNull()).select(
-            F.col("first_line_no").alias("line_no"), "line", "reason").write.mode("overwrite").parquet(
+            F.col("first_line_no").alias("line_no"), "line", "reason").write.mode("append").parquet(
             f"{quarantine}/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
 
@@ -190,7 +192,7 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     log = _read_log(spark, landed, "first_line_no long, line string, batch_id int")
-    verdict = delivery.classify_lines(log.select("first_line_no", "line"))
+    verdict = delivery.classify_lines(log.select("first_line_no", "line").distinct())
     rec = delivery.parse_record(F.col("line"))
     return verdict.select(
         "first_line_no", "id", rec["title"].alias("title"), rec["abstract"].alias("abstract"),
@@ -231,7 +233,7 @@ def search_stream(spark: SparkSession, root: str, questions: DataFrame, out: str
     finally:
         corpus.release()
     log = _read_log(spark, out, "question_id long, rank int, doc_id string, score double, batch_id int")
-    return log.select("question_id", "rank", "doc_id", "score")
+    return log.select("question_id", "rank", "doc_id", "score").distinct()
 
 
 def stream_search_questions(spark: SparkSession, root: str, model_id: str = DEFAULT_ENCODER) -> DataFrame:
