@@ -205,25 +205,37 @@ def embed_sentences(docs: DataFrame, encoder, sentences: str = "sentences", out:
                     max_sentences_per_call: int = 4096) -> DataFrame:
     """One vector per sentence, aligned with ``sentences``, plus the encoder's ``model_id``.
 
-    Each Arrow batch is flattened to sentences, encoded in calls of at most
-    ``max_sentences_per_call`` sentences, and regrouped per row.
+    Each Arrow batch of papers is cut into runs of rows holding at most
+    ``max_sentences_per_call`` sentences (a paper longer than that is its own
+    run); each run is encoded in one call and yielded at once, so a worker
+    holds the vectors of one run, not of the whole batch.
     """
     spec = encoder
 
+    def runs(batch: pd.Series):
+        start, held = 0, 0
+        for i, s in enumerate(batch):
+            n = 0 if s is None else len(s)
+            if i > start and held + n > max_sentences_per_call:
+                yield batch.iloc[start:i]
+                start, held = i, 0
+            held += n
+        if start < len(batch):
+            yield batch.iloc[start:]
+
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
     def _embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = _loaded(spec)
         for batch in batches:
-            counts = [0 if s is None else len(s) for s in batch]
-            flat = [str(x) for s in batch if s is not None for x in s]
-            parts = [encode(flat[i:i + max_sentences_per_call])
-                     for i in range(0, len(flat), max_sentences_per_call)]
-            matrix = np.vstack(parts) if parts else np.zeros((0, 0))
-            rows, at = [], 0
-            for s, n in zip(batch, counts):
-                rows.append(None if s is None else [matrix[j] for j in range(at, at + n)])
-                at += n
-            yield pd.Series(rows)
+            for run in runs(batch):
+                flat = [str(x) for s in run if s is not None for x in s]
+                matrix = encode(flat) if flat else np.zeros((0, 0))
+                rows, at = [], 0
+                for s in run:
+                    n = 0 if s is None else len(s)
+                    rows.append(None if s is None else [matrix[j] for j in range(at, at + n)])
+                    at += n
+                yield pd.Series(rows)
 
     return docs.withColumn(out, _embed(F.col(sentences))).withColumn("model_id", F.lit(spec.model_id))
 

@@ -86,3 +86,13 @@ def test_lsh_index_rows_and_buckets(spark, sf001):
         assert abs(sum(x * x for x in r.embedding) - 1.0) < 1e-9
         by_vec.setdefault(tuple(round(x, 12) for x in r.embedding), set()).add(tuple(r.buckets))
     assert all(len(b) == 1 for b in by_vec.values())
+
+
+def test_sentence_runs_keep_alignment_on_real_papers(spark, sf001):
+    from papersift.plans.common import current_sentences
+
+    docs = current_sentences(spark, sf001).select("doc_id", "sentences")
+    got = {r.doc_id: r.embeddings for r in
+           models.embed_sentences(docs, models.HashingEncoder(), max_sentences_per_call=5).collect()}
+    want = {r.doc_id: r.v for r in docs.select("doc_id", hash_encode_sentences(F.col("sentences")).alias("v")).collect()}
+    assert got == want
