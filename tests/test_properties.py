@@ -86,3 +86,14 @@ def test_batch_scatter_equals_row_scatter(rows):
     dense = scatter_rows(rows)
     for i, r in enumerate(rows):
         assert np.array_equal(dense[i], scatter(r))
+
+
+@settings(max_examples=150, deadline=None)
+@given(vectors, st.lists(st.integers(-3, 3), min_size=3, max_size=3), st.integers(1, 6),
+       st.integers(1, 5), st.integers(0, 10_000), st.sampled_from(["document", "sentence"]))
+def test_top_k_is_a_prefix_of_top_k_plus_one(data, q, k, blocks, seed, level):
+    vecs = np.array(data[0], dtype=float)
+    q = np.array(q, dtype=float)
+    shorter = blocked(vecs, data[1], q, k, level, blocks, seed)
+    longer = blocked(vecs, data[1], q, k + 1, level, blocks, seed)
+    assert longer[:k] == shorter
