@@ -53,3 +53,23 @@ def test_projection_filter_and_lookup(spark):
     assert filter_by_source(docs, None).count() == 2
     assert [tuple(r) for r in get_document(docs, "a").collect()] == [("a", "ta")]
     assert get_document(docs, "zz").count() == 0
+
+
+def test_read_store_and_landing_stamp(spark, tmp_path):
+    import datetime as dt
+
+    from papersift.functions.timestamps import parse_landing_time, stamp_ingest_time
+    from papersift.sources.tables import read_store
+
+    path = str(tmp_path / "store")
+    spark.createDataFrame([("a", 1)], "doc_id string, n int").write.parquet(path)
+    store = read_store(spark, path)
+    assert [tuple(r) for r in store.collect()] == [("a", 1)]
+    stamped = stamp_ingest_time(store, "2024-06-04T19:38:02.486611").first().landed_at
+    assert stamped == dt.datetime(2024, 6, 4, 19, 38, 2, 486611)
+    assert stamp_ingest_time(store).first().landed_at is not None
+    # Made-up stamps: with and without fraction, and two that must not parse.
+    texts = spark.createDataFrame([("2024-06-04T19:38:02",), ("2024-06-04 19:38:02",), ("2024-02-30T00:00:00",)],
+                                  "t string")
+    got = [r.ts for r in texts.select(parse_landing_time(F.col("t")).alias("ts")).collect()]
+    assert got == [dt.datetime(2024, 6, 4, 19, 38, 2), None, None]
