@@ -97,10 +97,13 @@ def with_end(tokens: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
 
 
 def write_token_files(
-    documents: DataFrame, path: str, tokenizer: str | None = None, end: int = 1, shard_tokens: int = SHARD_TOKENS
+    documents: DataFrame, path: str, tokenizer: str | None = None, end: int = 1, shard_tokens: int = SHARD_TOKENS,
+    by_id: bool = True,
 ) -> None:
     """Encode ``documents`` (``doc_id``, ``text``) in ascending id order into shards below ``path``.
 
+    With ``by_id`` off they stay in the order that they lie in, as a mix needs.
+
     ``tokenizer`` is the file of a tokenizer that drops white space; by default
     ``word_bpe_49k.json`` in the folder TOKENIZER_DIR. Each text is followed by
     the id ``end``; a null text is an empty one. A null id comes first; rows
@@ -138,11 +141,11 @@ def write_token_files(
         if waiting:
             yield shard()
 
-    (
-        documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-        .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(packed, SHARD_TYPE)
-        .write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    if by_id:
+        texts = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    shards = texts.mapInArrow(packed, SHARD_TYPE)
+    shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
 def open_shard(row: dict) -> tuple[list[int | None], np.ndarray, WaveletMatrix]:
