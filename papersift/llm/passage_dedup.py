@@ -26,7 +26,7 @@ from papersift.llm.words import ALPHANUMERIC, Words, mix, sequence_hashes, text_
 from papersift.session import new_location, write_parquet
 
 #: Words of the window whose lowest hash starts a paragraph; the longest paragraph.
-WINDOW = 24
+WINDOW = 16
 
 SHINGLE = 5
 
@@ -119,10 +119,10 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
 
     Returns ``doc_id``, ``start`` and ``stop`` (word places), ``removed`` and
     ``keep_id``, the document whose occurrence stays: the smallest id. Adjoining
-    paragraphs that share their fate are one row; rows of fewer than
-    ``min_words`` words are left out. A copied passage of more than two windows
-    of words is found, less what lies before its first and after its last
-    paragraph. Words are runs of ASCII letters, digits and non-ASCII
+    paragraphs that share their fate are one row, with those too short to
+    compare between them; rows of fewer than
+    ``min_words`` words are left out. Of a copied passage, less than one window of
+    words is missed at either end; one of over 50 words is always found. Words are runs of ASCII letters, digits and non-ASCII
     characters, A to Z in lower case. Null and short texts, and rows without an
     id, hold no passage; rows that repeat an id are one document.
     """
@@ -139,7 +139,7 @@ def repeated_passages(documents: DataFrame, similarity: float = 0.8, min_words:
     kept = write_parquet(kept, new_location(spark, "repeated"))
     found = occurrences.join(kept, "passage").withColumn("removed", F.col("doc_id") != F.col("keep_id"))
     order = Window.partitionBy("doc_id").orderBy("start", "stop")
-    follows = (F.lag("stop").over(order) >= F.col("start")) & (F.lag("removed").over(order) == F.col("removed"))
+    follows = (F.lag("stop").over(order) > F.col("start") - SHINGLE) & (F.lag("removed").over(order) == F.col("removed"))
     found = found.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("row", F.sum("new").over(order))
     return (
         found.groupBy("doc_id", "row")

@@ -15,19 +15,28 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.llm.wavelet import WaveletMatrix
-from papersift.llm.words import NOT_SPACE, text_runs
+from papersift.llm.words import ALPHANUMERIC, NOT_SPACE, lower_case, text_runs
 from papersift.session import new_location
 
 #: Tokens of a shard, unless its last document is longer.
 SHARD_TOKENS = 4_000_000
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 2_000_000
+#: Pieces whose ids a worker remembers, about 150 bytes each.
+REMEMBERED = 700_000
+
+#: Bytes of text whose distinct pieces are looked up together.
+ENCODED_BYTES = 8_000_000
+
+#: A text can be cut between an ASCII letter or digit and ASCII punctuation, but not at an
+#: apostrophe, which may open a suffix such as 's.
+_LETTER = ALPHANUMERIC & (np.arange(256) < 128)
+_PUNCTUATION = NOT_SPACE & ~ALPHANUMERIC & (np.arange(256) > 32) & (np.arange(256) < 127) & (np.arange(256) != ord("'"))
 
 SHARD_TYPE = (
     "shard long, n_tokens long, doc_ids binary, known_ids binary, lengths binary, "
@@ -40,54 +49,72 @@ _ARROW_TYPES = {
 }
 
 
-class WordEncoder:
-    """Encode texts word by word with a tokenizer that drops white space.
+class PieceEncoder:
+    """Encode texts piece by piece with a tokenizer that drops white space and case.
 
-    Such a tokenizer never joins text across white space, so each distinct word
-    is encoded once and its ids are copied wherever it occurs.
+    Such a tokenizer never joins text across white space, or letters with
+    punctuation, so each distinct piece between them is encoded once and its ids
+    are copied wherever it occurs. Texts that hold one of the tokenizer's
+    special tokens are encoded whole.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, np.ndarray] = {}
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._known: dict[str, bytes] = {}
+
+    def _new(self, texts: list[str]) -> list[bytes]:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, np.uint32).tobytes() for e in encoded]
 
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        new = [word for word in words if word not in self._known]
+    def _ids(self, pieces: list[str]) -> list[bytes]:
+        new = [piece for piece in pieces if piece not in self._known]
         if len(self._known) + len(new) > REMEMBERED:
-            self._known, new = {}, words
-        for word, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(encoded.ids, np.uint32)
-        return [self._known[word] for word in words]
+            self._known, new = {}, pieces
+        for first in range(0, len(new), 10_000):
+            part = new[first : first + 10_000]
+            self._known.update(zip(part, self._new(part)))
+        return [self._known[piece] for piece in pieces]
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Token ids of each run of texts, and how many each of its texts has."""
-        for run in text_runs(texts):
+        special = np.zeros(len(texts), bool)
+        for token in self._special:
+            special |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+        for run in text_runs(texts, ENCODED_BYTES):
+            if special[run.first : run.first + len(run)].any():
+                whole = self._new(texts.slice(run.first, len(run)).fill_null("").to_pylist())
+                yield np.frombuffer(b"".join(whole), np.uint32), np.array([len(ids) // 4 for ids in whole])
+                continue
             inside = NOT_SPACE[run.data]
-            # A piece is a word with the white space after it; pieces leave no gap.
-            starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
-            bounds = np.unique(np.concatenate([[0], starts, run.offsets]))
-            pieces = pa.StringArray.from_buffers(
-                len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(run.data))
-            ).dictionary_encode()
+            letter, mark = _LETTER[run.data], _PUNCTUATION[run.data]
+            cut = np.zeros(len(run.data) + 1, bool)
+            cut[1:-1] = ~inside[:-1] | letter[1:] & mark[:-1] | mark[1:] & letter[:-1]
+            cut[run.offsets] = True
+            place = np.concatenate([[0], np.cumsum(inside)]).astype(np.int32)  # of each byte once white space is gone
+            cut[:-1] &= inside
+            cut[-1] = True
+            bounds = place[cut]
+            data = lower_case(run.data[inside])
+            pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
             ids = self._ids(pieces.dictionary.to_pylist())
-            lengths = np.array([len(x) for x in ids], np.int64)
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-            piece = pieces.indices.to_numpy()
-            ends = np.concatenate([[0], np.cumsum(lengths[piece])])
-            first = np.cumsum(lengths) - lengths
-            tokens = flat[np.repeat(first[piece] - ends[:-1], lengths[piece]) + np.arange(ends[-1])]
-            yield tokens, np.diff(ends[np.searchsorted(bounds, run.offsets)])
+            flat, piece = np.frombuffer(b"".join(ids), np.uint32), pieces.indices.to_numpy()
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+            first, count = (np.cumsum(lengths) - lengths)[piece], lengths[piece]
+            ends = np.concatenate([[0], np.cumsum(count)])
+            tokens = flat[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])]
+            yield tokens, np.diff(ends[np.searchsorted(bounds, place[run.offsets])])
 
 
-_ENCODERS: dict[int, WordEncoder] = {}
+_ENCODERS: dict[int, PieceEncoder] = {}
 
 
-def _encoder(tokenizer_json: str) -> WordEncoder:
+def _encoder(tokenizer_json: str) -> PieceEncoder:
     key = hash(tokenizer_json)
     if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(tokenizer_json)
+        _ENCODERS[key] = PieceEncoder(tokenizer_json)
     return _ENCODERS[key]
 
 
@@ -104,7 +131,7 @@ def write_token_files(
 
     With ``by_id`` off they stay in the order that they lie in, as a mix needs.
 
-    ``tokenizer`` is the file of a tokenizer that drops white space; by default
+    ``tokenizer`` is the file of a tokenizer that drops white space and case; by default
     ``word_bpe_49k.json`` in the folder TOKENIZER_DIR. Each text is followed by
     the id ``end``; a null text is an empty one. A null id comes first; rows
     with the same id follow each other in any order.

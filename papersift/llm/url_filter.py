@@ -132,7 +132,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
     """
     spark = pages.sparkSession
     lengths = sorted({len(rule) - rule.index("/") for rule in rules})
-    urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    urls = pages.select(F.col("page_id").cast("long").alias("page_id"), url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keyed = urls.withColumn("keys", candidate_keys(F.col("host"), F.col("path"), lengths) if rules else F.array().cast("array<string>"))
     cascades = {}
     for verdict in sorted(set(rules.values())):
@@ -145,19 +145,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], default: str = "allow")
         cascades[verdict] = build_cascade(write_parquet(universe, new_location(spark, "url_keys")))
     shared = spark.sparkContext.broadcast(cascades)
 
-    @F.arrow_udf("struct<rule:string,verdict:string>")
-    def decided(keys: pa.Array, hashes: pa.Array) -> pa.Array:
-        offsets = np.concatenate([[0], np.cumsum(keys.value_lengths().fill_null(0).to_numpy())])
-        flat = hashes.flatten().to_numpy().view(np.uint64)
-        rule, verdict = np.full(len(keys), -1), np.full(len(keys), default, object)
-        for name, cascade in shared.value.items():
-            at = np.flatnonzero(cascade.contains(flat))
-            row = np.searchsorted(offsets, at, "right") - 1
-            row, first = np.unique(row, return_index=True)
-            better = (rule[row] < 0) | (at[first] < rule[row])
-            rule[row[better]], verdict[row[better]] = at[first][better], name
-        named = keys.flatten().take(pa.array(rule, mask=rule < 0))
-        return pa.StructArray.from_arrays([named, pa.array(verdict, pa.string())], ["rule", "verdict"])
-
-    found = decided(F.col("keys"), F.transform("keys", lambda key: F.xxhash64(key)))
-    return keyed.withColumn("found", found).select("page_id", "host", "path", "found.rule", "found.verdict")
+    def decided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["keys"]
+            offsets = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy())])
+            hashes = batch["hashes"].flatten().to_numpy().view(np.uint64)
+            rule, verdict = np.full(len(keys), -1), np.full(len(keys), default, object)
+            for name, cascade in shared.value.items():
+                at = np.flatnonzero(cascade.contains(hashes))
+                row, first = np.unique(np.searchsorted(offsets, at, "right") - 1, return_index=True)
+                better = (rule[row] < 0) | (at[first] < rule[row])
+                rule[row[better]], verdict[row[better]] = at[first][better], name
+            named = keys.flatten().take(pa.array(rule, mask=rule < 0))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c] for c in ("page_id", "host", "path")), named, pa.array(verdict, pa.string())],
+                ["page_id", "host", "path", "rule", "verdict"],
+            )
+
+    hashed = keyed.withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key)))
+    return hashed.mapInArrow(decided, "page_id long, host string, path string, rule string, verdict string")

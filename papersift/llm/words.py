@@ -41,6 +41,11 @@ NOT_SPACE = ~_byte_set((0x20, 0x20), (0x09, 0x0D))
 ALPHANUMERIC = _byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with the letters A to Z in lower case."""
+    return _LOWER[data]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (the SplitMix64 finaliser)."""
     values = values.astype(np.uint64, copy=True)
