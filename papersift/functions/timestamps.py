@@ -13,8 +13,9 @@ ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 
 
 def parse_landing_time(text: Column) -> Column:
-    """ISO text without zone to TIMESTAMP_NTZ; anything else gives null."""
-    return F.when(text.rlike(ISO_LOCAL), text.try_cast("timestamp_ntz"))
+    """ISO text without zone to TIMESTAMP_NTZ; a timestamp stays as it is, anything else gives null."""
+    parsed = F.typeof(text).startswith("timestamp") | text.cast("string").rlike(ISO_LOCAL)
+    return F.when(parsed, text.try_cast("timestamp_ntz"))
 
 
 def stamp_ingest_time(df, at=None, name: str = "landed_at"):

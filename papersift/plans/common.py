@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from papersift.functions.arrays import size_or_null
 from papersift.functions.text import split_sentences
 from papersift.operators.current import current_records, distinct_ids, latest_run
 from papersift.sources.tables import read_table
@@ -55,6 +56,12 @@ def question_vectors(spark: SparkSession, root: str, model_id: str) -> DataFrame
     return qv.select("question_id", "embedding").dropDuplicates(["question_id"])
 
 
+def run_sizes(runs: DataFrame, *key: str) -> DataFrame:
+    """Per ``key``, ``embedded_at`` and ``vector_count`` of the latest run; the vectors themselves stay unshuffled."""
+    sized = runs.select(*key, F.struct("embedded_at", size_or_null("embeddings").alias("vector_count")).alias("run"))
+    return sized.groupBy(*key).agg(F.max("run").alias("run")).select(*key, "run.*")
+
+
 def current_runs(spark: SparkSession, root: str, model_id: str, landed_only: bool = False) -> DataFrame:
     """``doc_id, embedded_at, embeddings``: each paper's latest run of one encoder.
 

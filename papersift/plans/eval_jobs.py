@@ -69,5 +69,7 @@ def retrieval_quality_by_model(spark: SparkSession, root: str, k: int = 10) -> D
             F.avg("recall").alias("recall_at_10"),
             F.avg("reciprocal_rank").alias("mrr"),
         ).select(F.lit(model_id).alias("model_id"), "*"))
+    if not per_model:
+        return spark.createDataFrame([], "model_id string, questions long, recall_at_10 double, mrr double")
     out = reduce(DataFrame.unionByName, per_model)
     return out.where(F.col("questions") > 0)

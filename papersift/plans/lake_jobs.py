@@ -19,7 +19,7 @@ from papersift.operators.current import current_records
 from papersift.operators.prefilter import match_patterns
 from papersift.operators.numbering import SHARD_SIZE, assign_shards as shard_ids
 from papersift.operators.upsert import upsert_replace
-from papersift.plans.common import DEFAULT_ENCODER, current_runs, current_texts, paper_records
+from papersift.plans.common import DEFAULT_ENCODER, current_texts, paper_records, run_sizes
 from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources.tables import read_table
 
@@ -85,8 +85,23 @@ def split_abstracts_package_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_documents(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` papers by id with their current text (a top-n report)."""
-    cur = current_texts(spark, root)
-    return cur.select("doc_id", "text").orderBy("doc_id").limit(n)
+    first = paper_records(spark, root).select("id").distinct().orderBy("id").limit(n)
+    records = paper_records(spark, root).join(F.broadcast(first), "id", "left_semi")
+    cur = current_records(records, columns=("abstract",))
+    return cur.select(F.col("id").alias("doc_id"), F.col("abstract").alias("text")).orderBy("doc_id")
+
+
+def lookup_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Text of every judged paper, and whether the lake holds it.
+
+    Only the records of the wanted ids are reduced to current ones.
+    """
+    wanted = read_table(spark, root, "relevance").select("doc_id").distinct()
+    records = paper_records(spark, root).join(wanted.select(F.col("doc_id").alias("id")), "id", "left_semi")
+    current = current_records(records, columns=("abstract",)).select(
+        F.col("id").alias("doc_id"), F.lit(True).alias("found"), F.col("abstract").alias("text"))
+    return wanted.join(current, "doc_id", "left").select(
+        "doc_id", F.coalesce("found", F.lit(False)).alias("found"), "text")
 
 
 def prefilter_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -117,9 +132,9 @@ def corpus_overview(spark: SparkSession, root: str, pattern: str | None = None,
         F.count(F.lit(1)).alias("documents"), F.count_if(match).alias("matching"))
     texts = current_texts(spark, root).where(F.col("text").isNotNull())
     sentences = texts.agg(F.sum(size_or_null(split_sentences(F.col("text")))).alias("sentences"))
-    runs = current_runs(spark, root, model_id, landed_only=True)
-    vectors = runs.agg(
-        F.count(F.lit(1)).alias("embedded"), F.sum(size_or_null("embeddings")).alias("vector_rows"))
+    runs = run_sizes(read_table(spark, root, "doc_vectors").where(F.col("model_id") == model_id), "doc_id")
+    vectors = runs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").agg(
+        F.count(F.lit(1)).alias("embedded"), F.sum("vector_count").alias("vector_rows"))
     # Three one-row aggregates stacked and folded into one row.
     out = id_counts.unionByName(sentences, allowMissingColumns=True).unionByName(
         vectors, allowMissingColumns=True)

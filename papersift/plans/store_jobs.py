@@ -18,23 +18,18 @@ from papersift.plans.common import (
     landed_ids,
     paper_records,
     question_vectors,
+    run_sizes,
 )
 from papersift.plans.lake_jobs import document_store
 from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources.tables import read_table
 
-# Encoders a deployment can list; more than this in the models table is an error.
-MAX_ENCODERS = 1_000
-
 
 def active_encoders(spark: SparkSession, root: str) -> list[str]:
     """Model ids of the active encoders (a small configuration table)."""
     models = read_table(spark, root, "models").where(
-        (F.col("kind") == "encoder") & F.col("active")).select("model_id").limit(MAX_ENCODERS + 1)
-    ids = sorted(r.model_id for r in models.collect())
-    if len(ids) > MAX_ENCODERS:
-        raise ValueError(f"more than {MAX_ENCODERS} active encoders")
-    return ids
+        (F.col("kind") == "encoder") & F.col("active")).select("model_id").distinct()
+    return sorted(r.model_id for r in models.collect())
 
 
 def vector_updates(spark: SparkSession, root: str, model_id: str, prefix: str = "") -> DataFrame:
@@ -122,8 +117,8 @@ def embedding_alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     expected = ids.select("doc_id", F.explode(F.array(*[F.lit(m) for m in encoders])).alias("model_id")) \
         if encoders else ids.select("doc_id", F.lit(None).cast("string").alias("model_id")).where(F.lit(False))
     dv = read_table(spark, root, "doc_vectors")
-    latest = dv.groupBy("doc_id", "model_id").agg(F.max(F.struct("embedded_at", "embeddings")).alias("_r"))
-    vectors = latest.select("doc_id", "model_id", size_or_null("_r.embeddings").cast("int").alias("vector_count"))
+    vectors = run_sizes(dv, "doc_id", "model_id").select(
+        "doc_id", "model_id", F.col("vector_count").cast("int").alias("vector_count"))
     pairs = expected.join(vectors, ["doc_id", "model_id"], "full_outer").join(texts, "doc_id", "left")
     status = (
         F.when(F.col("_landed").isNull(), F.lit("orphan"))
@@ -139,8 +134,7 @@ def embedding_backlog(spark: SparkSession, root: str, model_id: str = DEFAULT_EN
     """Papers an embedding run of one encoder still has to process, with the reason."""
     texts = current_sentences(spark, root).where(F.col("text").isNotNull()).select(
         "doc_id", "landed_at", size_or_null("sentences").alias("sentence_count"))
-    runs = current_runs(spark, root, model_id).select(
-        "doc_id", "embedded_at", size_or_null("embeddings").alias("vector_count"))
+    runs = run_sizes(read_table(spark, root, "doc_vectors").where(F.col("model_id") == model_id), "doc_id")
     joined = texts.join(runs, "doc_id", "left")
     reason = (
         F.when(F.col("embedded_at").isNull(), F.lit("missing"))

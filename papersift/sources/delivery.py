@@ -24,12 +24,17 @@ REASONS = ("blank", "malformed", "missing_id", "bad_id")
 _VERDICT = T.StructType([T.StructField("reason", T.StringType()), T.StructField("id", T.StringType())])
 
 
+def _refuse(constant: str):
+    raise ValueError(f"{constant} is not JSON")
+
+
 def _verdict(line: str | None) -> tuple[str | None, str | None]:
     if line is None or not line.strip():
         return "blank", None
     try:
-        obj = json.loads(line)
-    except ValueError:
+        # Only the syntax of numbers matters here, so they are not converted.
+        obj = json.loads(line, parse_int=len, parse_float=len, parse_constant=_refuse)
+    except (ValueError, RecursionError):
         return "malformed", None
     if not isinstance(obj, dict):
         return "malformed", None
@@ -38,6 +43,10 @@ def _verdict(line: str | None) -> tuple[str | None, str | None]:
         return "missing_id", None
     if not isinstance(value, str) or not value.strip():
         return "bad_id", None
+    try:
+        value.encode()
+    except UnicodeEncodeError:  # half of a surrogate pair, which no text can hold
+        return "bad_id", None
     return None, value.strip()
 
 
@@ -51,8 +60,12 @@ def line_verdict(lines: pd.Series) -> pd.DataFrame:
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason`` (null for accepted lines) and ``id`` (trimmed) to each line."""
     v = line_verdict(F.col(line_col))
-    return lines.withColumn("_v", v).select("*", F.col("_v.reason").alias("reason"),
-                                            F.col("_v.id").alias("id")).drop("_v")
+    # A line that the record parser gives up on, such as very deep nesting or very long numbers, must not land empty.
+    lost = F.col("_v.reason").isNull() & parse_record(F.col(line_col))["id"].isNull()
+    checked = lines.withColumn("_v", v).withColumn("_lost", lost)
+    return checked.select(
+        "*", F.when(F.col("_lost"), F.lit("malformed")).otherwise(F.col("_v.reason")).alias("reason"),
+        F.when(~F.col("_lost"), F.col("_v.id")).alias("id")).drop("_v", "_lost")
 
 
 def parse_record(line: Column) -> Column:

@@ -62,8 +62,9 @@ def land_raw(df: DataFrame, path: str, fmt: str = "json", partition: str = "shar
         try:
             landed = spark.read.format(fmt).schema(df.schema).load(path).select(*key)
             fresh = df.join(landed, list(key), "left_anti")
-        except AnalysisException:
-            fresh = df
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     fresh = cut_lineage(fresh)
     fresh.write.partitionBy(partition).format(fmt).mode("append").save(path)
     return fresh

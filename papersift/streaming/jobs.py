@@ -39,15 +39,15 @@ BATCH_COLUMN = "batch_id"
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table in ``folder`` (files named ``<name>*.parquet``).
+    """Stream one table in ``folder``: files or folders of part files named ``<name>*.parquet``.
 
-    New files dropped into the folder later are picked up by the next run.
+    New files dropped there later are picked up by the next run.
     """
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}*.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = f"{folder.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _batch_writer(out: str, build: Callable[[DataFrame, int], DataFrame | None]):
@@ -225,7 +225,7 @@ def search_stream(spark: SparkSession, root: str, questions: DataFrame, out: str
         q = asked.join(vectors, "question_id").select(
             F.col("question_id").alias("query_id"), F.col("embedding").alias("qvec"), "k",
             F.col("id_pattern").alias("pattern"))
-        hits = search.rank_documents(corpus.candidates(q))
+        hits = search.rank_documents(corpus.candidates(q), search.largest_k(q))
         return hits.withColumnRenamed("query_id", "question_id")
 
     try:
