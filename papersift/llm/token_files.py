@@ -28,7 +28,7 @@ from papersift.session import new_location
 SHARD_TOKENS = 4_000_000
 
 #: Pieces whose ids a worker remembers, about 150 bytes each.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_000_000
 
 #: Bytes of text whose distinct pieces are looked up together.
 ENCODED_BYTES = 8_000_000
