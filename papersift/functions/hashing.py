@@ -79,6 +79,28 @@ def hashes_to_vectors(hashes: pd.Series) -> pd.Series:
     return pd.Series(out)
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def hashed_cosines(texts: pd.Series, sentences: pd.Series) -> pd.Series:
+    """Cosine of each row's text with each of its sentences, all given as token hashes; NaN for a zero vector.
+
+    Only the texts become dense vectors; the sentences, many more, stay sparse.
+    """
+    dense = scatter_rows(list(texts))
+    counts = [0 if s is None else len(s) for s in sentences]
+    flat = [hashes for s in sentences if s is not None for hashes in s]
+    n, row = len(flat), np.repeat(np.arange(len(counts)), counts)
+    h = np.concatenate([np.zeros(0, np.int64), *flat]).astype(np.int64)
+    owner = np.repeat(np.arange(n), [len(hashes) for hashes in flat]).astype(np.int64)
+    cells, at = np.unique(owner * HASH_WIDTH + h % HASH_WIDTH, return_inverse=True)
+    values = np.bincount(at, np.where(h >= _SIGN_BIT, -1.0, 1.0), len(cells))
+    owner, index = np.divmod(cells, HASH_WIDTH)
+    dots = np.bincount(owner, values * dense[row[owner], index], n)
+    norms = np.sqrt((dense * dense).sum(axis=1))[row] * np.sqrt(np.bincount(owner, values * values, n))
+    cosines = np.divide(dots, norms, out=np.full(n, np.nan), where=norms > 0)
+    ends = np.cumsum(counts)
+    return pd.Series([cosines[end - count:end] for end, count in zip(ends, counts)], dtype=object)
+
+
 def hash_encode(text: Column) -> Column:
     """``array<double>``: the hashing encoder's vector of a whole text."""
     return hashes_to_vector(token_hashes(text))

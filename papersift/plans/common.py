@@ -23,15 +23,22 @@ def landed_ids(spark: SparkSession, root: str) -> DataFrame:
     return distinct_ids(paper_records(spark, root)).withColumnRenamed("id", "doc_id")
 
 
-def current_texts(spark: SparkSession, root: str) -> DataFrame:
-    """``doc_id, text, landed_at``: each paper's current abstract."""
-    cur = current_records(paper_records(spark, root), columns=("abstract",))
+def current_texts(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
+    """``doc_id, text, landed_at``: each paper's current abstract.
+
+    With ``wanted``, a table of ``doc_id``, the records of all other papers are
+    left out before any are reduced to current ones.
+    """
+    records = paper_records(spark, root)
+    if wanted is not None:
+        records = records.join(wanted.select(F.col("doc_id").alias("id")).distinct(), "id", "left_semi")
+    cur = current_records(records, columns=("abstract",))
     return cur.select(F.col("id").alias("doc_id"), F.col("abstract").alias("text"), "landed_at")
 
 
-def current_sentences(spark: SparkSession, root: str) -> DataFrame:
+def current_sentences(spark: SparkSession, root: str, wanted: DataFrame | None = None) -> DataFrame:
     """``doc_id, text, sentences, landed_at`` of each paper's current record."""
-    return current_texts(spark, root).withColumn("sentences", split_sentences(F.col("text")))
+    return current_texts(spark, root, wanted).withColumn("sentences", split_sentences(F.col("text")))
 
 
 def default_k(mode: F.Column) -> F.Column:

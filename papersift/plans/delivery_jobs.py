@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from papersift.functions.hashing import HASH_MODEL_ID, hash_encode_sentences
 from papersift.functions.text import split_sentences
-from papersift.functions.timestamps import stamp_ingest_time
+from papersift.functions.timestamps import parse_landing_time, stamp_ingest_time
 from papersift.operators.current import current_records
 from papersift.operators.numbering import SHARD_SIZE, shard_label, with_ordinal
 from papersift.operators.upsert import upsert_replace
@@ -76,6 +77,27 @@ def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str
     )
 
 
+def index_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
+                   lake: str | None = None) -> DataFrame:
+    """Land a delivery and build the document store, with vectors, from the whole lake.
+
+    The lake is the landed records and the folder that the delivery is written
+    to; with ``lake`` that folder also holds earlier deliveries, and landing one
+    again adds nothing. A delivered paper gives way to a record landed later.
+    The store is written with the model id of its vectors.
+    """
+    delivered = ingest_delivery(spark, root, landed_at, lake=lake)
+    if lake is not None:
+        delivered = spark.read.parquet(lake)
+    columns = ("id", "abstract", "landed_at")
+    landed = paper_records(spark, root).withColumn("landed_at", parse_landing_time(F.col("landed_at")))
+    store = document_store(landed.select(*columns).unionByName(delivered.select(*columns))).select(
+        "doc_id", "text", "sentences", "ingested_at",
+        F.when(F.col("text").isNotNull(), F.lit(HASH_MODEL_ID)).alias("model_id"),
+        hash_encode_sentences(F.col("sentences")).alias("embeddings"))
+    return write_parquet(store, new_location(spark, "store")).drop("model_id")
+
+
 def ingest(spark: SparkSession, dump: str, lake: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
            size: int = SHARD_SIZE, quarantine: str | None = None) -> DataFrame:
     """Land a JSON-lines dump from files into a JSON lake partitioned by shard.

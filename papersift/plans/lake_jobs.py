@@ -97,9 +97,7 @@ def lookup_papers(spark: SparkSession, root: str) -> DataFrame:
     Only the records of the wanted ids are reduced to current ones.
     """
     wanted = read_table(spark, root, "relevance").select("doc_id").distinct()
-    records = paper_records(spark, root).join(wanted.select(F.col("doc_id").alias("id")), "id", "left_semi")
-    current = current_records(records, columns=("abstract",)).select(
-        F.col("id").alias("doc_id"), F.lit(True).alias("found"), F.col("abstract").alias("text"))
+    current = current_texts(spark, root, wanted).select("doc_id", F.lit(True).alias("found"), "text")
     return wanted.join(current, "doc_id", "left").select(
         "doc_id", F.coalesce("found", F.lit(False)).alias("found"), "text")
 

@@ -130,6 +130,21 @@ def embedding_alignment_audit(spark: SparkSession, root: str) -> DataFrame:
     return pairs.select("doc_id", "model_id", "sentence_count", "vector_count", status.alias("status"))
 
 
+def embedding_coverage_by_shard(spark: SparkSession, root: str, size: int = SHARD_SIZE) -> DataFrame:
+    """Per shard and active encoder, how many papers with text have vectors that match their sentences.
+
+    The audit has one row per landed paper and active encoder, so a shard
+    without any vectors is reported too.
+    """
+    encoders = read_table(spark, root, "models").where((F.col("kind") == "encoder") & F.col("active"))
+    shards = assign_shards(paper_records(spark, root).select("id"), "id", size).select(
+        F.col("id").alias("doc_id"), "shard")
+    audit = embedding_alignment_audit(spark, root).join(encoders.select("model_id"), "model_id", "left_semi")
+    counts = audit.join(shards, "doc_id").groupBy("shard", "model_id").agg(
+        F.count("sentence_count").alias("papers"), F.count_if(F.col("status") == "ok").alias("aligned"))
+    return counts.withColumn("coverage", F.when(F.col("papers") > 0, F.col("aligned") / F.col("papers")))
+
+
 def embedding_backlog(spark: SparkSession, root: str, model_id: str = DEFAULT_ENCODER) -> DataFrame:
     """Papers an embedding run of one encoder still has to process, with the reason."""
     texts = current_sentences(spark, root).where(F.col("text").isNotNull()).select(

@@ -11,7 +11,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ["paper_records", "delivery_lines", "doc_vectors", "questions", "question_vectors",
-          "relevance", "answer_log", "models", "prompt_templates"]
+          "relevance", "lake_files", "answer_log", "models", "prompt_templates"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:
