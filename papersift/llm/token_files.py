@@ -28,10 +28,10 @@ from papersift.session import new_location
 SHARD_TOKENS = 4_000_000
 
 #: Pieces whose ids a worker remembers, about 150 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Bytes of text whose distinct pieces are looked up together.
-ENCODED_BYTES = 8_000_000
+ENCODED_BYTES = 2_000_000
 
 #: A text can be cut between an ASCII letter or digit and ASCII punctuation, but not at an
 #: apostrophe, which may open a suffix such as 's.
@@ -59,6 +59,8 @@ class PieceEncoder:
     """
 
     def __init__(self, tokenizer_json: str):
+        # A task has one core, and every thread of the tokenizer would keep memory of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -93,7 +95,8 @@ class PieceEncoder:
             cut = np.zeros(len(run.data) + 1, bool)
             cut[1:-1] = ~inside[:-1] | letter[1:] & mark[:-1] | mark[1:] & letter[:-1]
             cut[run.offsets] = True
-            place = np.concatenate([[0], np.cumsum(inside)]).astype(np.int32)  # of each byte once white space is gone
+            place = np.zeros(len(cut), np.int32)  # of each byte once white space is gone
+            np.cumsum(inside, dtype=np.int32, out=place[1:])
             cut[:-1] &= inside
             cut[-1] = True
             bounds = place[cut]
@@ -101,11 +104,13 @@ class PieceEncoder:
             pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)).dictionary_encode()
             ids = self._ids(pieces.dictionary.to_pylist())
             flat, piece = np.frombuffer(b"".join(ids), np.uint32), pieces.indices.to_numpy()
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            first, count = (np.cumsum(lengths) - lengths)[piece], lengths[piece]
-            ends = np.concatenate([[0], np.cumsum(count)])
-            tokens = flat[np.repeat(first - ends[:-1], count) + np.arange(ends[-1])]
-            yield tokens, np.diff(ends[np.searchsorted(bounds, place[run.offsets])])
+            lengths = np.fromiter(map(len, ids), np.int32, len(ids)) // 4
+            first, count = (np.cumsum(lengths, dtype=np.int32) - lengths)[piece], lengths[piece]
+            ends = np.zeros(len(piece) + 1, np.int32)
+            np.cumsum(count, dtype=np.int32, out=ends[1:])
+            at = np.arange(ends[-1], dtype=np.int32)
+            at += np.repeat(first - ends[:-1], count)
+            yield flat[at], np.diff(ends[np.searchsorted(bounds, place[run.offsets])])
 
 
 _ENCODERS: dict[int, PieceEncoder] = {}
@@ -145,23 +150,25 @@ def write_token_files(
         partition = TaskContext.get().partitionId()
 
         def shard() -> pa.RecordBatch:
-            matrix = WaveletMatrix.build(np.concatenate([w[2] for w in waiting]))
-            ids = [w[0] for w in waiting]
+            matrix = WaveletMatrix.build(np.concatenate([w[3] for w in waiting]))
             row = {
                 "shard": (partition << 32) + number, "n_tokens": matrix.length,
-                "doc_ids": np.concatenate([i.fill_null(0).to_numpy() for i in ids]).astype(np.int64).tobytes(),
-                "known_ids": np.concatenate([i.is_valid().to_numpy(zero_copy_only=False) for i in ids]).tobytes(),
-                "lengths": np.concatenate([w[1] for w in waiting]).astype(np.int64).tobytes(),
+                "doc_ids": np.concatenate([w[0] for w in waiting]).tobytes(),
+                "known_ids": np.concatenate([w[1] for w in waiting]).tobytes(),
+                "lengths": np.concatenate([w[2] for w in waiting]).astype(np.int64).tobytes(),
                 "planes": [p.tobytes() for p in matrix.planes], "ranks": [r.tobytes() for r in matrix.ranks],
                 "zeros": matrix.zeros,
             }
             return pa.RecordBatch.from_pydict({k: pa.array([row[k]], t) for k, t in _ARROW_TYPES.items()})
 
         for batch in batches:
-            first = 0
+            # Copies: a slice of the batch would keep all its texts in memory until the shard is full.
+            ids = batch["doc_id"].fill_null(0).to_numpy().astype(np.int64)
+            known, first = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False), 0
             for tokens, lengths in encoder.encode(batch["text"]):
-                waiting.append((batch["doc_id"].slice(first, len(lengths)), lengths + 1, with_end(tokens, lengths, end)))
-                first, total = first + len(lengths), total + len(tokens) + len(lengths)
+                own = slice(first, first + len(lengths))
+                waiting.append((ids[own], known[own], lengths + 1, with_end(tokens, lengths, end)))
+                first, total = own.stop, total + len(tokens) + len(lengths)
                 if total >= shard_tokens:
                     yield shard()
                     number, waiting, total = number + 1, [], 0
