@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from papersift.llm.components import connected_components
 from papersift.llm.decontamination import drop_leaks, find_leaks
 from papersift.llm.exact_dedup import deduplicate
@@ -64,6 +65,13 @@ def test_jaccard_groups_equal_all_pairs(documents, corpus, percent):
     assert {r.doc_id for r in kept.collect()} == {i for i in sets if groups.find(i) == i}
 
 
+def test_pipeline_drops_a_copy_with_scattered_edits(spark):
+    words = made_up_text(31, 200).split()
+    edited = [w if i not in (30, 75, 120, 165) else "edited" for i, w in enumerate(words)]
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, made_up_text(32, 200))], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, documents, "").collect()} == {1, 3}
+
+
 def test_jaccard_groups_of_no_rows_and_of_rows_without_an_id(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
