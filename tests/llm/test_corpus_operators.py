@@ -158,12 +158,26 @@ def test_passages_copied_into_other_texts_are_found(spark):
     rows = [(i, made_up_text(i, 80) + " " + passages[i % 6] + " " + made_up_text(100 + i, 40)) for i in range(18)]
     rows += [(100 + i, made_up_text(900 + i, 200)) for i in range(10)] + [(200, None), (201, ""), (202, "same " * 500), (203, "same " * 500)]
     found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id for r in found} == set(range(18))
+    assert {r.doc_id for r in found} == {*range(18), 202, 203}
+    assert [(r.start, r.stop, r.removed, r.keep_id) for r in found if r.doc_id == 203] == [(0, 500, True, 202)]
+    found = [r for r in found if r.doc_id < 200]
     assert all(r.keep_id == r.doc_id % 6 and r.removed == (r.doc_id >= 6) for r in found)
     assert all(80 <= r.start < r.stop <= 135 for r in found)
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_passages_with_one_changed_word_are_found_whole(spark):
+    rows, expected = [], {}
+    for i, (size, at) in enumerate([(51, 25), (55, 12), (60, 30), (70, 35), (70, 60)]):
+        passage = made_up_text(600 + i, size).split()
+        edited = passage[:at] + ["edited"] + passage[at + 1 :]
+        for doc_id, words in ((i, passage), (100 + i, edited)):
+            rows.append((doc_id, " ".join([made_up_text(700 + doc_id, 40), *words, made_up_text(900 + doc_id, 40)])))
+            expected[doc_id] = (40, 40 + size, doc_id >= 100, i)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.start, r.stop, r.removed, r.keep_id) for r in found} == expected
+
+
 def test_edited_copies_of_a_passage_are_one(spark):
     base = made_up_text(77, 400).split()
     edited = [w if i != 200 else "edited" for i, w in enumerate(base)]
