@@ -178,6 +178,13 @@ def test_passages_with_one_changed_word_are_found_whole(spark):
     assert {r.doc_id: (r.start, r.stop, r.removed, r.keep_id) for r in found} == expected
 
 
+def test_passages_meet_although_an_earlier_text_shares_a_phrase(spark):
+    phrase = made_up_text(40, 19)
+    rows = [(i, f"{made_up_text(300 + i, 40)} {phrase} x{i // 2} {made_up_text(500 + i, 40)}") for i in range(40)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.stop, r.removed, r.keep_id) for r in found} == {(i, 40, 60, i % 2 == 1, i - i % 2) for i in range(40)}
+
+
 def test_edited_copies_of_a_passage_are_one(spark):
     base = made_up_text(77, 400).split()
     edited = [w if i != 200 else "edited" for i, w in enumerate(base)]
