@@ -185,6 +185,17 @@ def test_passages_meet_although_an_earlier_text_shares_a_phrase(spark):
     assert {(r.doc_id, r.start, r.stop, r.removed, r.keep_id) for r in found} == {(i, 40, 60, i % 2 == 1, i - i % 2) for i in range(40)}
 
 
+def test_exact_copies_are_found_to_their_ends(spark):
+    rows = []
+    for i in range(60):
+        passage = made_up_text(2000 + i, 20 + i % 36)
+        rows += [(doc_id, f"{made_up_text(3000 + doc_id, 29)} {doc_id} {passage} {doc_id} {made_up_text(5000 + doc_id, 30)}") for doc_id in (i, 100 + i)]
+    rows += [(200, "one two three " * 100), (201, "one two three " * 100)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.stop) for r in found if r.doc_id < 200} == {(i + j, 30, 50 + i % 36) for i in range(60) for j in (0, 100)}
+    assert [(r.start, r.stop, r.removed, r.keep_id) for r in found if r.doc_id == 201] == [(0, 300, True, 200)]
+
+
 def test_edited_copies_of_a_passage_are_one(spark):
     base = made_up_text(77, 400).split()
     edited = [w if i != 200 else "edited" for i, w in enumerate(base)]
