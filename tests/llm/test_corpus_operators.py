@@ -196,6 +196,13 @@ def test_exact_copies_are_found_to_their_ends(spark):
     assert [(r.start, r.stop, r.removed, r.keep_id) for r in found if r.doc_id == 201] == [(0, 300, True, 200)]
 
 
+def test_repeats_inside_one_document_leave_the_first(spark):
+    passage = made_up_text(50, 100)
+    text = " ".join(f"{i} {made_up_text(60 + i, 28)} {i} {passage}" for i in range(50))
+    found = repeated_passages(spark.createDataFrame([(7, text)], "doc_id long, text string")).collect()
+    assert {(r.start, r.stop, r.removed, r.keep_id) for r in found} == {(130 * i + 30, 130 * i + 130, i > 0, 7) for i in range(50)}
+
+
 def test_edited_copies_of_a_passage_are_one(spark):
     base = made_up_text(77, 400).split()
     edited = [w if i != 200 else "edited" for i, w in enumerate(base)]
