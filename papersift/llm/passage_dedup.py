@@ -136,6 +136,11 @@ def similar_passages(runs: np.ndarray, similarity: float, min_words: int) -> lis
     """
     passages = []
     for chain in chains(runs, min_words) if len(runs) else []:
+        if len(chain) == 1:
+            start, stop, at = runs[chain[0]].tolist()
+            if stop - start >= min_words:
+                passages.append((start, stop, at, at + stop - start))
+            continue
         start, stop, at = runs[chain].T
         end, shingles = at + stop - start, stop - start - SHINGLE + 1
         twice = np.maximum(0, 1 - SHINGLE - np.minimum(start[1:] - stop[:-1], at[1:] - end[:-1]))
@@ -173,7 +178,12 @@ def compare(pairs: DataFrame, texts: DataFrame, similarity: float, min_words: in
         names = ["doc_id", "start", "stop", "source", "at", "end", "key"]
         for batch in batches:
             rows, ids, keys = [], [], []
-            for doc_id, source, own, theirs in zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist(), hashed(batch["own"]), hashed(batch["theirs"])):
+            # The join leaves rows with the same source together: its text is hashed once for them.
+            sources = batch["source"].to_numpy()
+            changes = np.append(True, sources[1:] != sources[:-1])[: len(sources)]
+            others, theirs = hashed(batch["theirs"].filter(pa.array(changes))), None
+            for doc_id, source, changed, own in zip(batch["doc_id"].to_pylist(), sources.tolist(), changes, hashed(batch["own"])):
+                theirs = next(others) if changed else theirs
                 runs = equal_runs(own, theirs, min_words if doc_id == source else 0)
                 passages = similar_passages(runs, similarity, min_words)
                 rows += [(doc_id, start, stop, source, at, end) for start, stop, at, end in passages]
