@@ -80,12 +80,12 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> int:
     return count
 
 
-def equal_runs(words: np.ndarray, source: np.ndarray, apart: int = 0) -> np.ndarray:
+def equal_runs(words: np.ndarray, source: np.ndarray, apart: int = 0, size: int = SHINGLE) -> np.ndarray:
     """Longest runs of words that ``source`` holds too, as rows (start, stop, start in source).
 
-    With ``apart``, both are one text, and a run starts at least so many words after its first occurrence.
+    Each is followed from the first occurrence in ``source`` of ``size`` words of it. With ``apart``, both are one text, and a run starts at least so many words after its first occurrence.
     """
-    own, theirs = sequence_hashes(words, SHINGLE), sequence_hashes(source, SHINGLE)
+    own, theirs = sequence_hashes(words, size), sequence_hashes(source, size)
     if not len(own) or not len(theirs):
         return np.zeros((0, 3), np.int64)
     known, first = np.unique(theirs, return_index=True)
@@ -98,7 +98,7 @@ def equal_runs(words: np.ndarray, source: np.ndarray, apart: int = 0) -> np.ndar
         back = _agreeing(words[:i][::-1], source[:j][::-1])
         stop = i + _agreeing(words[i:], source[j:])
         runs.append((i - back, stop, j - back))
-        at = int(np.searchsorted(hits, max(stop - SHINGLE, i) + 1))
+        at = int(np.searchsorted(hits, max(stop - size, i) + 1))
     return np.array(sorted(set(runs)), np.int64).reshape(-1, 3)
 
 
@@ -184,7 +184,9 @@ def compare(pairs: DataFrame, texts: DataFrame, similarity: float, min_words: in
             others, theirs = hashed(batch["theirs"].filter(pa.array(changes))), None
             for doc_id, source, changed, own in zip(batch["doc_id"].to_pylist(), sources.tolist(), changes, hashed(batch["own"])):
                 theirs = next(others) if changed else theirs
-                runs = equal_runs(own, theirs, min_words if doc_id == source else 0)
+                apart = min_words if doc_id == source else 0
+                # Pieces of a passage can occur earlier in the source than the whole, so whole ones are looked up too.
+                runs = np.unique(np.concatenate([equal_runs(own, theirs, apart, size) for size in (SHINGLE, min_words)]), axis=0)
                 passages = similar_passages(runs, similarity, min_words)
                 rows += [(doc_id, start, stop, source, at, end) for start, stop, at, end in passages]
                 alone = [

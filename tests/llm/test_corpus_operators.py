@@ -196,6 +196,14 @@ def test_exact_copies_are_found_to_their_ends(spark):
     assert [(r.start, r.stop, r.removed, r.keep_id) for r in found if r.doc_id == 201] == [(0, 300, True, 200)]
 
 
+def test_a_passage_is_found_after_its_pieces(spark):
+    words = made_up_text(41, 20).split()
+    source = " ".join(["a1", *words[:12], "b1", made_up_text(42, 30), "c1", *words[8:], "d1", made_up_text(43, 30), "e1", *words, "f1"])
+    rows = [(1, source), (2, " ".join([made_up_text(44, 30), "g1", *words, "h1"]))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 2").collect()
+    assert [(r.start, r.stop, r.removed, r.keep_id) for r in found] == [(31, 51, True, 1)]
+
+
 def test_repeats_inside_one_document_leave_the_first(spark):
     passage = made_up_text(50, 100)
     text = " ".join(f"{i} {made_up_text(60 + i, 28)} {i} {passage}" for i in range(50))
