@@ -34,7 +34,7 @@ FIRST_SHARE = 1 / 8
 WIDER = 8
 
 #: Phrase occurrences whose counts a task gathers before it hands them on.
-GATHERED = 4_000_000
+GATHERED = 2_000_000
 
 #: Bytes between phrases, and bytes that belong to words.
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from papersift.llm.components import connected_components
+from papersift.llm.key_filter import rows_that_may_match
 from papersift.llm.words import NOT_SPACE, Words, mix, shingle_hashes, text_runs
 from papersift.session import new_location, write_parquet
 
@@ -39,6 +40,9 @@ GROUPS = 64
 #: Points in a leaf of the packed tree.
 LEAF = 64
 
+#: Members of a bucket that are all compared with each other, many buckets at once.
+SMALL = 16
+
 #: Members of a bucket compared in one task; larger buckets are compared block by block.
 BLOCK = 4096
 
@@ -92,6 +96,21 @@ def strip_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(keys)).view(np.int64)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """The counts as bytes, in the narrowest type that holds them all."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpacked_counts(packed: list[bytes]) -> np.ndarray:
+    """One row of counts for each of ``packed``."""
+    points = np.zeros((len(packed), GROUPS), np.uint32)
+    widths = np.fromiter(map(len, packed), np.int64, len(packed)) // GROUPS
+    for width in np.unique(widths):
+        own = np.flatnonzero(widths == width)
+        points[own] = np.frombuffer(b"".join([packed[i] for i in own]), f"u{width}").reshape(-1, GROUPS)
+    return points
+
+
 def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, set size, digest of the set, bucket keys and group counts of every text."""
 
@@ -103,7 +122,7 @@ def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
                 columns[1].append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None)
                 columns[2].append(strip_keys(shingles, percent) if len(shingles) else [])
                 counts = np.bincount((mix(shingles) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-                columns[3].append(counts.astype(np.uint32).tobytes())
+                columns[3].append(packed_counts(counts))
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
@@ -162,8 +181,21 @@ def spanning_forest(pairs: np.ndarray, count: int) -> np.ndarray:
     return np.array(kept).reshape(-1, 3)
 
 
-def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Consecutive rows that agree in ``keys``, for input sorted by them."""
+def pairs_of_small_groups(
+    points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, bucket: np.ndarray, percent: int
+) -> np.ndarray:
+    """As ``bounded_pairs``, within each run of equal ``bucket``; all buckets are compared at once."""
+    found = [np.zeros((0, 3), np.int64)]
+    for apart in range(1, SMALL):
+        a = np.flatnonzero((bucket[apart:] == bucket[:-apart]) & (groups[apart:] != groups[:-apart]))
+        b = a + apart
+        spare = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64) * (100 + percent) - percent * (sizes[a] + sizes[b])
+        found.append(np.stack([a, b, spare], axis=1)[spare >= 0])
+    return np.concatenate(found)
+
+
+def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups of rows that agree in ``keys``, and the groups' bounds, for input sorted by them."""
     rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -173,11 +205,10 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
             values = table[key].to_numpy()
             changes |= values[1:] != values[:-1]
         bounds = np.concatenate([[0], np.flatnonzero(changes) + 1])
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            yield table.slice(low, high - low)
+        yield table.slice(0, bounds[-1]), bounds
         rest = table.slice(bounds[-1])
     if rest is not None and len(rest):
-        yield rest
+        yield rest, np.array([0, len(rest)])
 
 
 def propose(members: DataFrame, percent: int, forest: bool) -> DataFrame:
@@ -203,19 +234,30 @@ def propose(members: DataFrame, percent: int, forest: bool) -> DataFrame:
             a, b = ids[pairs[:, 0]], ids[pairs[:, 1]]
             return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-        for rows in _sorted_groups(batches, ["key", "i", "j"]):
-            if len(rows) < 2:
-                continue
-            ids, groups, sizes = (rows[c].to_numpy() for c in ("doc_id", "grp", "n_shingles"))
-            points = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32).reshape(-1, GROUPS)
-            kept = np.zeros((0, 3), np.int64)
-            for pairs in bounded_pairs(points, sizes, groups, percent):
-                if not forest:
-                    yield out(ids, pairs)
-                else:
-                    kept = spanning_forest(np.concatenate([kept, pairs]), len(ids))
-            if len(kept):
-                yield out(ids, kept)
+        for rows, bounds in _sorted_groups(batches, ["key", "i", "j"]):
+            counts = np.diff(bounds)
+            few = np.repeat(counts <= SMALL, counts)
+            columns = [rows[c].to_numpy() for c in ("doc_id", "grp", "n_shingles")]
+            points = unpacked_counts(rows["counts"].to_pylist())
+            ids, groups, sizes = (column[few] for column in columns)
+            pairs = pairs_of_small_groups(points[few], sizes, groups, np.repeat(np.arange(len(counts)), counts)[few], percent)
+            if len(pairs):
+                # Close texts meet in many buckets, so one forest over all of them keeps each pair once at most.
+                known, own = np.unique(ids, return_inverse=True)
+                pairs[:, :2] = own[pairs[:, :2]]
+                pairs = np.unique(pairs, axis=0)
+                yield out(known, spanning_forest(pairs, len(known)) if forest else pairs)
+            for group in np.flatnonzero(counts > SMALL):
+                own = slice(bounds[group], bounds[group + 1])
+                ids, groups, sizes = (column[own] for column in columns)
+                kept = np.zeros((0, 3), np.int64)
+                for pairs in bounded_pairs(points[own], sizes, groups, percent):
+                    if not forest:
+                        yield out(ids, pairs)
+                    else:
+                        kept = spanning_forest(np.concatenate([kept, pairs]), len(ids))
+                if len(kept):
+                    yield out(ids, kept)
 
     return (
         dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id")
@@ -225,7 +267,10 @@ def propose(members: DataFrame, percent: int, forest: bool) -> DataFrame:
 
 def verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) whose whole shingle sets reach the similarity."""
-    texts = documents.select("doc_id", "text")
+    pairs = write_parquet(pairs, new_location(documents.sparkSession, "pairs"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = rows_that_may_match(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id")
+    texts = write_parquet(texts, new_location(documents.sparkSession, "texts"))
     both = (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -261,17 +306,18 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
     # Equal sets are one node: the row with the smallest id stands for them.
     nodes = save(
         profiles.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id")
-        .select("doc_id", "n_shingles", "keys", "counts").dropDuplicates(["doc_id"]),
+        .select("doc_id", "n_shingles", "counts").dropDuplicates(["doc_id"]),
         "nodes",
     )
     bucket = Window.partitionBy("key").orderBy("doc_id")
     buckets = save(
-        nodes.select(F.explode("keys").alias("key"), "doc_id")
+        profiles.where("doc_id IS NOT NULL").select(F.explode("keys").alias("key"), "doc_id")
         .select("key", "doc_id", F.lag("doc_id").over(bucket).alias("before"), F.lead("doc_id").over(bucket).alias("after"))
-        .where("before IS NOT NULL OR after IS NOT NULL").select("key", "doc_id"),
+        .where("before IS NOT NULL OR after IS NOT NULL").select("key", "doc_id").distinct(),
         "buckets",
     )
-    points = save(buckets.join(nodes.select("doc_id", "n_shingles", "counts"), "doc_id"), "members")
+    # Most keys occur once and are gone by now; of equal sets only one goes on.
+    points = save(buckets.join(nodes, "doc_id"), "members")
 
     links = save(verify(propose(points.withColumn("grp", F.col("doc_id")), percent, True), documents, size, percent), "links")
     groups = save(connected_components(links), "groups")

@@ -6,7 +6,10 @@ the bitmap, never keys, and no more than MOST_BITS bits however many keys there
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +42,18 @@ def key_filter(keys: DataFrame, most_bits: int = MOST_BITS) -> KeyFilter:
     pieces = slots.groupBy(F.expr(f"slot div {_PIECE}").alias("piece")).agg(
         F.bitmap_construct_agg(F.col("slot") % _PIECE).alias("data"))
     return KeyFilter({row.piece: bytes(row.data) for row in pieces.toLocalIterator()}, bits)
+
+
+def rows_that_may_match(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """``rows`` without most of those whose column ``name`` is not among the ``ids`` (one column).
+
+    A filter in front of a join: rows that match nothing are dropped where they are read, not shuffled.
+    """
+    held = rows.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64(ids.columns[0]).alias("key"))))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(held.value.may_hold(keys)))
+
+    return rows.select("*", F.xxhash64(name).alias("_key")).mapInArrow(kept, rows.schema)
