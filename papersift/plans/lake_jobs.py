@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from papersift.functions.arrays import size_or_null
@@ -18,9 +18,9 @@ from papersift.functions.timestamps import parse_landing_time
 from papersift.operators.current import current_records
 from papersift.operators.prefilter import match_patterns
 from papersift.operators.numbering import SHARD_SIZE, assign_shards as shard_ids
-from papersift.operators.upsert import upsert_replace
 from papersift.plans.common import DEFAULT_ENCODER, current_texts, paper_records, run_sizes
-from papersift.session import cut_lineage, new_location, write_parquet
+from papersift.session import new_location, write_parquet
+from papersift.sources.manifest import add_run, finished_runs
 from papersift.sources.tables import read_table
 
 DEFAULT_SOURCE = "lake/papers"
@@ -174,31 +174,30 @@ def changed_since(records: DataFrame, since, source: str = DEFAULT_SOURCE) -> Da
     Each changed paper is rebuilt from its current record over the whole lake,
     so an older landing that arrives late does not win.
     """
-    since_ts = F.lit(since).cast("timestamp_ntz")
+    since_ts = (since if isinstance(since, Column) else F.lit(since)).cast("timestamp_ntz")
     changed = records.where(parse_landing_time(F.col("landed_at")) > since_ts).select("id").distinct()
     return document_store(records.join(changed, "id", "left_semi"), source)
 
 
 def preprocess_new_landings(spark: SparkSession, root: str,
                             since: dt.datetime | str = "2024-06-15T00:00:00",
-                            source: str = DEFAULT_SOURCE, store: DataFrame | None = None) -> DataFrame:
-    """Bring the store up to date with the records landed after ``since``.
-
-    The changed papers are upserted by ``doc_id`` into ``store`` (by default
-    the store built from the records landed up to ``since``); the new store is
-    written to a new location, and the next ``since`` (the latest landing
-    seen) is recorded beside it in a one-row ``state`` table, so a scheduled
-    or stopped run resumes from there. Rerunning with the same ``since``
-    changes nothing. Returns the upserted rows.
+                            source: str = DEFAULT_SOURCE, store: str | None = None) -> DataFrame:
+    """Bring a store up to date with the records landed since its last run.
+
+    ``store`` is the store's folder. Its manifest says up to which landing time
+    it is complete; only papers landed later are rebuilt and written, and the
+    new end is recorded. A new store first takes what landed up to ``since``,
+    which has no meaning for an existing one. Repeating a run changes nothing.
+    Returns the rows written for the later landings.
     """
-    records = paper_records(spark, root)
-    updates = cut_lineage(changed_since(records, since, source))
-    if store is None:
-        up_to = records.where(~(parse_landing_time(F.col("landed_at")) > F.lit(since).cast("timestamp_ntz")))
-        store = document_store(up_to, source)
-    base = new_location(spark, "store_incremental")
-    write_parquet(upsert_replace(store, updates, "doc_id"), f"{base}/store")
-    latest = records.agg(F.max(parse_landing_time(F.col("landed_at"))).alias("since"))
-    write_parquet(latest.select(F.greatest("since", F.lit(since).cast("timestamp_ntz")).alias("since")),
-                  f"{base}/state")
-    return updates
+    records, store = paper_records(spark, root), store or new_location(spark, "store_incremental")
+    landed = parse_landing_time(F.col("landed_at"))
+    tick = F.expr("interval 1 microsecond")
+    if not finished_runs(spark, store):
+        start = F.lit(since).cast("timestamp_ntz")
+        before = records.where(~F.coalesce(landed > start, F.lit(False)))
+        add_run(spark, store, document_store(before, source), spark.range(1).select(start + tick).first()[0])
+    end = finished_runs(spark, store)[-1].landed_before
+    latest = records.where(landed >= F.lit(end)).agg((F.max(landed) + tick).alias("end")).first().end
+    updates = changed_since(records, F.lit(end) - tick, source)
+    return updates if latest is None else add_run(spark, store, updates, latest)

@@ -22,6 +22,7 @@ from papersift.plans.common import (
 )
 from papersift.plans.lake_jobs import document_store
 from papersift.session import cut_lineage, new_location, write_parquet
+from papersift.sources.manifest import add_run, current_rows, finished_runs
 from papersift.sources.tables import read_table
 
 
@@ -62,31 +63,31 @@ def add_second_encoder_vectors(spark: SparkSession, root: str, first: str = DEFA
     return write_parquet(merged, new_location(spark, "store"))
 
 
-def embed_store_hashed(spark: SparkSession, root: str, shard: str | None = None) -> DataFrame:
+def embed_store_hashed(spark: SparkSession, root: str, shard: str | None = None, store: str | None = None,
+                       size: int = SHARD_SIZE) -> DataFrame:
     """Embed every stored sentence with the hashing encoder, optionally one shard only.
 
-    The vectors are merged into the store by key with their model id; papers
-    outside the chosen shard keep their fields. The vectors come from the
-    store's own rows, so the merge splits the store once into rows to embed
-    and rows to keep and stacks them again: no join of the store with itself.
+    ``store`` is the folder of a store that earlier calls may have embedded in
+    part: only the chosen papers are written to it again, so all others keep
+    the vectors that they have. A new store takes its papers from the lake.
     Returns the embedded rows.
     """
-    store = cut_lineage(document_store(paper_records(spark, root)).select("doc_id", "text", "sentences"))
+    store = store or new_location(spark, "store")
+    existing = bool(finished_runs(spark, store))
+    if existing:
+        papers = current_rows(spark, store, ("doc_id", "text", "sentences"))
+    else:
+        papers = cut_lineage(document_store(paper_records(spark, root)).select("doc_id", "text", "sentences"))
+    chosen = F.col("text").isNotNull()
     if shard is not None:
-        in_shard = assign_shards(paper_records(spark, root).select("id"), "id", SHARD_SIZE).where(
+        in_shard = assign_shards(paper_records(spark, root).select("id"), "id", size).where(
             F.col("shard") == shard).select(F.col("id").alias("doc_id"), F.lit(True).alias("_in_shard"))
-        store = store.join(in_shard, "doc_id", "left")
-        chosen = F.col("text").isNotNull() & F.col("_in_shard").isNotNull()
-    else:
-        store = store.withColumn("_in_shard", F.lit(True))
-        chosen = F.col("text").isNotNull()
-    embedded = store.where(chosen).select(
-        "doc_id", "text", "sentences", F.lit(HASH_MODEL_ID).alias("model_id"),
-        hash_encode_sentences(F.col("sentences")).alias("embeddings"))
-    kept = store.where(~chosen).select(
-        "doc_id", "text", "sentences", F.lit(None).cast("string").alias("model_id"),
-        F.lit(None).cast("array<array<double>>").alias("embeddings"))
-    written = write_parquet(embedded.unionByName(kept), new_location(spark, "store"))
+        papers = papers.join(in_shard, "doc_id", "left")
+        chosen &= F.col("_in_shard").isNotNull()
+    rows = (papers.where(chosen) if existing else papers).select(
+        "doc_id", "text", "sentences", F.when(chosen, F.lit(HASH_MODEL_ID)).alias("model_id"),
+        hash_encode_sentences(F.when(chosen, F.col("sentences"))).alias("embeddings"))
+    written = add_run(spark, store, rows, model_id=HASH_MODEL_ID)
     return written.where(F.col("model_id").isNotNull()).select("doc_id", "model_id", "embeddings")
 
 
