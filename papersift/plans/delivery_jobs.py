@@ -19,7 +19,7 @@ from papersift.plans.lake_jobs import document_store
 from papersift.session import cut_lineage, new_location, write_parquet
 from papersift.sources import delivery
 from papersift.sources.lake import land_raw, read_json_lines
-from papersift.sources.tables import read_table
+from papersift.sources.tables import DUMP_SCHEMA, read_table
 
 # Landing time used when a run names none, so that reruns are repeatable.
 DEFAULT_LANDED_AT = "2024-07-01T00:00:00"
@@ -37,15 +37,13 @@ def land_delivery(lines: DataFrame, landed_at: dt.datetime | str = DEFAULT_LANDE
     code-point order without a single-task numbering, and each block of
     ``size`` positions forms a shard.
     """
-    recs = delivery.accepted_records(lines, classified)
-    cols = [c for c in recs.columns if c not in ("line", "line_no")]
-    # One row per distinct line text; the first line number is kept for audit.
-    distinct = recs.groupBy("line").agg(
-        F.min("line_no").alias("line_no"), *[F.first(c).alias(c) for c in cols])
-    numbered = with_ordinal(distinct, ["id", "line"])
-    stamped = stamp_ingest_time(numbered, landed_at)
-    return stamped.select(*cols, "line_no", "line", "landed_at",
-                          shard_label(F.col("ordinal"), size).alias("shard"))
+    verdicts = lines if classified else delivery.classify_lines(lines)
+    # Lines are numbered before they are parsed, so their fields are never shuffled.
+    numbered = with_ordinal(delivery.distinct_accepted(verdicts), ["id", "line"])
+    records = delivery.accepted_records(numbered, classified=True, keep=("ordinal",))
+    fields = [c for c in records.columns if c not in ("line_no", "line", "ordinal")]
+    return stamp_ingest_time(records, landed_at).select(
+        *fields, "line_no", "line", "landed_at", shard_label(F.col("ordinal"), size).alias("shard"))
 
 
 def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
@@ -77,6 +75,26 @@ def ingest_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str
     )
 
 
+def land_whole_records(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT) -> DataFrame:
+    """Land a delivery with every field of every record, also those that no schema names.
+
+    The lake keeps each distinct accepted line's whole object as JSON text,
+    ``record``, with the landing time as its last field, ``timestamp``, which
+    counts instead of an earlier one of that name. ``other_fields`` lists the
+    names outside the dump's schema, so a later job can find and read them with
+    ``from_json`` or ``get_json_object``. Rejected lines go to a quarantine table.
+    """
+    verdicts = cut_lineage(delivery.classify_lines(delivery_lines(spark, root)))
+    write_parquet(delivery.rejected_lines(verdicts, classified=True), new_location(spark, "quarantine"))
+    stamp = F.date_format(F.lit(landed_at).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss")
+    known = F.array(*[F.lit(field.name) for field in DUMP_SCHEMA.fields])
+    records = delivery.distinct_accepted(verdicts).select(
+        "line_no", "id",
+        F.concat(F.regexp_replace("line", r"\}[ \t\r\n]*\z", ""), F.lit(',"timestamp":"'), stamp, F.lit('"}')).alias("record"),
+        F.array_except(delivery.field_names("line"), known).alias("other_fields"))
+    return write_parquet(records, new_location(spark, "whole_records"))
+
+
 def index_delivery(spark: SparkSession, root: str, landed_at: dt.datetime | str = DEFAULT_LANDED_AT,
                    lake: str | None = None) -> DataFrame:
     """Land a delivery and build the document store, with vectors, from the whole lake.

@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 from papersift.sources.tables import DUMP_SCHEMA, LAKE_RENAMES
 
+# Spark's JSON parser refuses very long numbers and texts and deep nesting unless told otherwise.
+JSON_LIMITS = {name: str(2**31 - 1) for name in ("maxNumLen", "maxNestingDepth", "maxStringLen")}
+
 REASONS = ("blank", "malformed", "missing_id", "bad_id")
 
 _VERDICT = T.StructType([T.StructField("reason", T.StringType()), T.StructField("id", T.StringType())])
@@ -57,10 +60,18 @@ def line_verdict(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(verdicts, columns=["reason", "id"])
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def field_names(lines: pd.Series) -> pd.Series:
+    """The distinct top-level names of each accepted line, in code-point order."""
+    names = (json.loads(line, parse_int=len, parse_float=len) for line in lines)
+    # Half of a surrogate pair can stand in a name, but not in a column.
+    return pd.Series([sorted({name.encode(errors="replace").decode() for name in found}) for found in names], dtype=object)
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``reason`` (null for accepted lines) and ``id`` (trimmed) to each line."""
     v = line_verdict(F.col(line_col))
-    # A line that the record parser gives up on, such as very deep nesting or very long numbers, must not land empty.
+    # A line that only the record parser gives up on must not land empty.
     lost = F.col("_v.reason").isNull() & parse_record(F.col(line_col))["id"].isNull()
     checked = lines.withColumn("_v", v).withColumn("_lost", lost)
     return checked.select(
@@ -70,7 +81,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def parse_record(line: Column) -> Column:
     """The dump's fields of one line as a struct (declared schema)."""
-    return F.from_json(line, DUMP_SCHEMA)
+    return F.from_json(line, DUMP_SCHEMA, JSON_LIMITS)
 
 
 def version_count(versions: Column) -> Column:
@@ -78,27 +89,33 @@ def version_count(versions: Column) -> Column:
     return F.when(versions.isNull(), F.lit(0)).otherwise(F.size(versions)).cast("int")
 
 
-def accepted_records(lines: DataFrame, classified: bool = False) -> DataFrame:
+def accepted_records(lines: DataFrame, classified: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines with the record's fields, under lake column names.
 
     ``id`` is the trimmed id; every other dump field is kept as written.
     Pass ``classified=True`` when ``lines`` already carries ``reason`` and ``id``.
+    ``keep`` names further columns of ``lines`` to pass on.
     """
     verdicts = lines if classified else classify_lines(lines)
     parsed = verdicts.where(F.col("reason").isNull()).withColumn("_r", parse_record(F.col("line")))
     fields = [f.name for f in DUMP_SCHEMA.fields if f.name != "id"]
     return parsed.select(
-        "line_no", "line", "id",
+        "line_no", "line", "id", *keep,
         *[F.col(f"_r.`{f}`").alias(LAKE_RENAMES.get(f, f)) for f in fields],
     )
 
 
 def latest_line_per_id(lines: DataFrame) -> DataFrame:
-    """For an id on several accepted lines, the one with the greatest ``line_no``."""
-    recs = accepted_records(lines)
-    cols = [c for c in recs.columns if c not in ("id", "line_no")]
-    latest = F.max(F.struct("line_no", *cols)).alias("_l")
-    return recs.groupBy("id").agg(latest).select("id", "_l.*")
+    """For an id on several accepted lines, the one with the greatest ``line_no``; parsed once it is chosen."""
+    accepted = classify_lines(lines).where(F.col("reason").isNull())
+    latest = accepted.groupBy("id", "reason").agg(F.max(F.struct("line_no", "line")).alias("_l"))
+    return accepted_records(latest.select("id", "reason", "_l.*"), classified=True)
+
+
+def distinct_accepted(verdicts: DataFrame) -> DataFrame:
+    """``line``, ``id``, ``reason`` (null) and the first ``line_no`` of each distinct accepted line."""
+    accepted = verdicts.where(F.col("reason").isNull())
+    return accepted.groupBy("line", "id", "reason").agg(F.min("line_no").alias("line_no"))
 
 
 def rejected_lines(lines: DataFrame, classified: bool = False) -> DataFrame:
