@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from papersift.functions.hashing import hashed_cosines, sentence_token_hashes, token_hashes
 from papersift.functions.timestamps import parse_landing_time
 from papersift.plans.answer_jobs import answer_log
-from papersift.plans.common import current_sentences, current_texts, paper_records
+from papersift.plans.common import DEFAULT_ENCODER, current_sentences, current_texts, paper_records
+from papersift.plans.search_jobs import search_hits, vector_queries
 
 
 def answer_citation_support(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +54,20 @@ def answers_on_revised_papers(spark: SparkSession, root: str) -> DataFrame:
     return cites.join(spans, "doc_id").where(
         (F.col("answered_at") >= F.col("since")) & (F.col("answered_at") < F.col("until"))).select(
         "answer_id", "question_id", "doc_id", "answered_at", "revised_at")
+
+
+def answers_with_changed_hits(spark: SparkSession, root: str, model_id: str = DEFAULT_ENCODER) -> DataFrame:
+    """Search every answered question again: which cited papers are no longer hits, and which hits are new.
+
+    One row per logged answer whose question has a vector, so that it can be
+    searched. ``dropped`` keeps the order of citation, ``added`` that of the hits.
+    """
+    hits = search_hits(spark, root, model_id).groupBy("question_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "doc_id"))).alias("_hits"))  # at most k of a question
+    searchable = vector_queries(spark, root, model_id).select(F.col("query_id").alias("question_id"))
+    answers = answer_log(spark, root).select("answer_id", "question_id", "cited")
+    found = answers.join(searchable, "question_id").join(hits, "question_id", "left").select(
+        "answer_id", "question_id", "cited",
+        F.coalesce(F.transform("_hits", lambda hit: hit["doc_id"]), F.array().cast("array<string>")).alias("hits"))
+    return found.select("answer_id", "question_id", "hits", F.array_except("cited", "hits").alias("dropped"),
+                        F.array_except("hits", "cited").alias("added"))

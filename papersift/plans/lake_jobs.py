@@ -161,9 +161,8 @@ def partition_lake_by_landing_day(spark: SparkSession, root: str) -> DataFrame:
     records = paper_records(spark, root)
     parsed = records.withColumn("landed_at", parse_landing_time(F.col("landed_at"))).withColumn(
         "landing_day", F.to_date("landed_at"))
-    # No shuffle by day: a day holding a third of all rows would land in one
-    # task. Each task writes its own file per day it holds instead.
-    lake = write_parquet(parsed.sortWithinPartitions("landing_day"), new_location(spark, "lake_by_day"),
+    # Rebalancing gathers a small day in one task and splits a large one over several.
+    lake = write_parquet(parsed.hint("rebalance", "landing_day"), new_location(spark, "lake_by_day"),
                          partition_by=["landing_day"])
     return lake.select("id", "landed_at", "landing_day")
 

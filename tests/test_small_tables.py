@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from papersift.plans import answer_jobs, citation_jobs, lake_jobs, source_jobs, store_jobs
+from papersift.plans import answer_jobs, citation_jobs, lake_jobs, search_jobs, source_jobs, store_jobs
 from papersift.session import new_location
 
 DAY = {n: dt.datetime(2024, 6, n) for n in range(1, 31)}
@@ -117,3 +117,38 @@ def test_cited_texts_in_order(spark, root):
     assert rows(answer_jobs.fetch_cited_texts(spark, root)) == [
         (1, 1, "a", "Blue whales swim. The red fox."), (2, 1, "b", "New text."), (2, 2, "b", "New text."),
         (3, 1, "b", "New text."), (3, 2, "d", "Same."), (4, 1, "d", "Same."), (5, 1, "d", "Same.")]
+
+
+def test_search_among_papers_that_meet_a_condition(spark, root):
+    where = lambda condition: rows(search_jobs.search_documents_where(spark, root, condition))
+    assert where("true") == rows(search_jobs.search_documents(spark, root))
+    # An older record of b meets this, its current one does not.
+    assert where("abstract = 'Old text.'") == []
+    assert where("landed_at >= '2024-06-06'") == [(1, 1, "d", 1.0), (2, 1, "b", 0.6)]
+    # Unknown is not true: c has no abstract.
+    assert where("abstract <> 'Same.'") == [(1, 1, "a", 1.0), (2, 1, "a", 1.0), (2, 2, "b", 0.6)]
+
+
+def test_answers_whose_hits_changed(spark, root):
+    assert rows(citation_jobs.answers_with_changed_hits(spark, root)) == [
+        (1, 1, ["a"], ["gone"], []), (2, 1, ["a"], ["b"], ["a"]), (3, 1, ["a"], ["b", "d"], ["a"]),
+        (4, 1, ["a"], ["d"], ["a"]), (5, 1, ["a"], ["d"], ["a"])]
+
+
+def test_store_from_lake_files(spark):
+    folder = new_location(spark, "tables")
+    spark.createDataFrame([
+        ("x/1", "First. Text.", "2024-06-01T00:00:00.000001", "t"), ("x/1", "Second.", "2024-06-05T00:00:00", "u"),
+        ("2", None, "2024-06-01T00:00:00", "t"), ("3", "Unfiled.", "2024-06-01T00:00:00", "t"), ("4", "Timeless.", "?", "t"),
+        ("5", "B.", "2024-06-01T00:00:00", "t"), ("5", "A.", "2024-06-01T00:00:00", "t"),
+    ], "id string, abstract string, landed_at string, title string").write.parquet(f"{folder}/paper_records.parquet")
+    at = lambda day: dt.datetime(2024, 6, day, 0, 0, 0, 1)
+    spark.createDataFrame([
+        ("s3a://b/new/x/1.json", "x/1", at(2)), ("s3a://b/old/x/1.json", "x/1", at(1)), ("s3a://b/old/2.json", "2", at(1)),
+        ("s3a://b/old/4.json", "4", at(9)), ("m=1/5.json", "5", at(3)), ("a/5.json", "5", at(3)), ("b/3.json", "3", dt.datetime(2024, 5, 1)),
+    ], "path string, id string, stored_at timestamp_ntz").write.parquet(f"{folder}/lake_files.parquet")
+    first = dt.datetime(2024, 6, 1)
+    store = [("2", None, None, "s3a://b/old", first), ("5", "B.", ["B."], "m=1", first),
+             ("x/1", "First. Text.", ["First.", "Text."], "s3a://b/new", at(1))]
+    assert rows(source_jobs.preprocess_lake_files(spark, folder)) == sorted(store, key=str)
+    assert [r.source for r in source_jobs.preprocess_lake_files(spark, folder, "a").collect()] == ["a"]
