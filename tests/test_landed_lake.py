@@ -30,7 +30,7 @@ def test_odd_lines_are_accepted_or_refused_whole(spark):
     deep = '{"id": "d", "title": "t", "abstract": "x", "extra": ' + "[" * 2000 + "]" * 2000 + "}"
     lines = {
         '{"id": "a", "title": "t", "n": ' + "9" * 900 + "}": None,
-        '{"id": "e", "title": "t", "n": ' + "9" * 5000 + "}": "malformed",
+        '{"id": "e", "title": "t", "n": ' + "9" * 5000 + "}": None,
         '{"id": "b", "n": NaN}': "malformed",
         '{"id": "c\\ud800"}': "bad_id",
         "[" * 200_000: "malformed",
@@ -39,7 +39,7 @@ def test_odd_lines_are_accepted_or_refused_whole(spark):
     found = {r.line_no: r.reason for r in delivery.classify_lines(rows).collect()}
     assert [found[i] for i in range(len(lines))] == list(lines.values())
     landed = {r.id: r.abstract for r in delivery.accepted_records(rows).collect()}
-    assert landed.get("d", "x") == "x" and "a" in landed
+    assert landed["d"] == "x" and {"a", "d", "e"} <= set(landed)
 
 
 def test_streams_read_tables_of_part_files(spark):
