@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 BITS_PER_KEY = 16
 MOST_BITS = 1 << 29
 
+#: Parts in which the driver fetches the bitmap.
+FETCHES = 4
+
 _PIECE = 32768  # bits in one value of bitmap_construct_agg
 
 
@@ -41,7 +44,8 @@ def key_filter(keys: DataFrame, most_bits: int = MOST_BITS) -> KeyFilter:
     slots = keys.select(F.shiftrightunsigned("key", 64 - bits.bit_length() + 1).alias("slot"))
     pieces = slots.groupBy(F.expr(f"slot div {_PIECE}").alias("piece")).agg(
         F.bitmap_construct_agg(F.col("slot") % _PIECE).alias("data"))
-    return KeyFilter({row.piece: bytes(row.data) for row in pieces.toLocalIterator()}, bits)
+    # The driver fetches one partition at a time, with a job for each.
+    return KeyFilter({row.piece: bytes(row.data) for row in pieces.repartition(FETCHES).toLocalIterator()}, bits)
 
 
 def rows_that_may_match(rows: DataFrame, ids: DataFrame, name: str) -> DataFrame:

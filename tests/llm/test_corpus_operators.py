@@ -38,12 +38,13 @@ class Groups:
         self.parent[b] = a
 
 
-def test_components_of_a_path_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [1000, 20])
+def test_components_of_a_path_a_star_and_a_loop(spark, task_edges):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (201, 200), (200, 201)]
     groups = Groups({i for edge in edges for i in edge})
     for a, b in edges:
         groups.join(a, b)
-    found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    found = {r["id"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long"), task_edges).collect()}
     assert found == {i: groups.find(i) for i in groups.parent}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
