@@ -43,7 +43,8 @@ def answers_on_revised_papers(spark: SparkSession, root: str) -> DataFrame:
     cites = log.select("answer_id", "question_id", "answered_at", F.explode(F.array_distinct("cited")).alias("doc_id"))
     now = current_texts(spark, root, wanted=cites).withColumnRenamed("landed_at", "revised_at")
     landings = paper_records(spark, root).select(
-        F.col("id").alias("doc_id"), parse_landing_time(F.col("landed_at")).alias("since"), "abstract")
+        F.col("id").alias("doc_id"), parse_landing_time(F.col("landed_at")).alias("since"), "abstract").join(
+        cites.select("doc_id"), "doc_id", "left_semi")
     texts = landings.where(F.col("since").isNotNull()).groupBy("doc_id", "since").agg(F.max("abstract").alias("then"))
     by_time = Window.partitionBy("doc_id").orderBy("since")
     states = texts.join(now, "doc_id").select(
