@@ -30,12 +30,29 @@ def lowest_reachable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return nodes, nodes[low]
 
 
+def star_edges(pairs: Iterator[tuple[np.ndarray, np.ndarray]], most: int = TASK_EDGES) -> tuple[np.ndarray, np.ndarray]:
+    """Each node of the edges in ``pairs`` but the smallest ones, and the smallest node that it reaches.
+
+    Only about ``most`` edges are held besides those of the result.
+    """
+    low, held, count = (np.zeros(0, np.int64), np.zeros(0, np.int64)), [], 0
+
+    def joined() -> tuple[np.ndarray, np.ndarray]:
+        nodes, lowest = lowest_reachable(*(np.concatenate(ends) for ends in zip(low, *held)))
+        return nodes[nodes != lowest], lowest[nodes != lowest]
+
+    for pair in pairs:
+        held.append(pair)
+        count += len(pair[0])
+        if count > max(most, len(low[0])):
+            low, held, count = joined(), [], 0
+    return joined()
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges from each node to the smallest one that the task's edges connect it with."""
-    parts = [(batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches]
-    if parts:
-        nodes, low = lowest_reachable(*(np.concatenate(ends) for ends in zip(*parts)))
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[nodes != low]), pa.array(low[nodes != low])], ["a", "b"])
+    ends = star_edges((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
+    yield pa.RecordBatch.from_arrays([pa.array(nodes) for nodes in ends], ["a", "b"])
 
 
 def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

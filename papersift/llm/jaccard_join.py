@@ -12,11 +12,11 @@ can have differing shingles, so they agree on at least one whole strip. Texts
 that share a strip meet in one bucket, and there a packed tree of bounding
 corners finds the pairs whose summed minima still allow a link.
 
-Linked texts are wanted as groups, not pairs. Of the surviving pairs a bucket
-first proposes only a spanning forest, closest pairs first. After these are
-verified on the full sets, a second pass proposes what could still join two
-different groups. So groups of thousands of near copies cost about as many
-verifications as they have members, and no link between groups is lost.
+Linked texts are wanted as groups, not pairs. A bucket therefore only tells
+which texts may reach one another over such pairs; all buckets together give
+families of texts that may be linked. The texts of a family then meet once, and
+their full sets decide. So a text is moved a few times at most, however many
+near copies or nearly linked texts it has, and no link is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from papersift.llm.components import connected_components
+from papersift.llm.components import connected_components, star_edges
 from papersift.llm.key_filter import rows_that_may_match
 from papersift.llm.words import NOT_SPACE, Words, mix, shingle_hashes, text_runs
 from papersift.session import new_location, write_parquet
@@ -46,6 +46,9 @@ SMALL = 16
 #: Members of a bucket compared in one task; larger buckets are compared block by block.
 BLOCK = 4096
 
+#: Shingles of a family compared in one task; larger families are compared block by block.
+FAMILY_SHINGLES = 500_000
+
 #: Ratio between the bounds of a size class.
 CLASS_WIDTH = 1.5
 
@@ -134,64 +137,33 @@ def profile(documents: DataFrame, size: int, percent: int) -> DataFrame:
     )
 
 
-def bounded_pairs(points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, percent: int) -> Iterator[np.ndarray]:
-    """Pairs of points of different groups whose summed minima allow a link, as rows (i, j, spare).
+def bounded_pairs(points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """Pairs of points whose summed minima allow a link, as two rows.
 
-    ``spare`` is by how much the bound exceeds what a link needs. The points are
-    packed into leaves by size; two leaves are compared only if the minima of
-    their upper corners, the most that any two of their points can share, reach
-    what their smallest sets need.
+    The points are packed into leaves by size; two leaves are compared only if
+    the minima of their upper corners, the most that any two of their points can
+    share, reach what their smallest sets need.
     """
     order = np.argsort(sizes, kind="stable")
     leaves = [order[i : i + LEAF] for i in range(0, len(order), LEAF)]
     corners = np.stack([points[leaf].max(axis=0) for leaf in leaves])
     smallest = sizes[order[::LEAF]]
-    one_group = np.array([groups[leaf[0]] if (groups[leaf] == groups[leaf[0]]).all() else -1 for leaf in leaves])
     for i, leaf in enumerate(leaves):
         share = np.minimum(corners[i:], corners[i]).sum(axis=1)
-        near = share * (100 + percent) >= percent * (smallest[i:] + smallest[i])
-        near &= (one_group[i:] != one_group[i]) | (one_group[i] < 0)
-        for j in i + np.flatnonzero(near):
+        for j in i + np.flatnonzero(share * (100 + percent) >= percent * (smallest[i:] + smallest[i])):
             other = leaves[j]
             shared = np.minimum(points[leaf][:, None], points[other][None]).sum(axis=2, dtype=np.int64)
-            spare = shared * (100 + percent) - percent * (sizes[leaf][:, None] + sizes[other][None])
-            a, b = np.nonzero((spare >= 0) & (groups[leaf][:, None] != groups[other][None]))
-            if i == j:
-                a, b = a[a < b], b[a < b]
-            if len(a):
-                yield np.stack([leaf[a], other[b], spare[a, b]], axis=1)
-
-
-def spanning_forest(pairs: np.ndarray, count: int) -> np.ndarray:
-    """The rows of ``pairs`` (i, j, spare) that connect all they can, largest spare first."""
-    parent = np.arange(count)
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    kept = []
-    for row in pairs[np.argsort(-pairs[:, 2], kind="stable")]:
-        a, b = root(row[0]), root(row[1])
-        if a != b:
-            parent[b] = a
-            kept.append(row)
-    return np.array(kept).reshape(-1, 3)
-
-
-def pairs_of_small_groups(
-    points: np.ndarray, sizes: np.ndarray, groups: np.ndarray, bucket: np.ndarray, percent: int
-) -> np.ndarray:
+            a, b = np.nonzero(shared * (100 + percent) >= percent * (sizes[leaf][:, None] + sizes[other][None]))
+            yield np.stack([leaf[a], other[b]])
+
+
+def pairs_of_small_groups(points: np.ndarray, sizes: np.ndarray, bucket: np.ndarray, percent: int) -> Iterator[np.ndarray]:
     """As ``bounded_pairs``, within each run of equal ``bucket``; all buckets are compared at once."""
-    found = [np.zeros((0, 3), np.int64)]
     for apart in range(1, SMALL):
-        a = np.flatnonzero((bucket[apart:] == bucket[:-apart]) & (groups[apart:] != groups[:-apart]))
+        a = np.flatnonzero(bucket[apart:] == bucket[:-apart])
         b = a + apart
-        spare = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64) * (100 + percent) - percent * (sizes[a] + sizes[b])
-        found.append(np.stack([a, b, spare], axis=1)[spare >= 0])
-    return np.concatenate(found)
+        shared = np.minimum(points[a], points[b]).sum(axis=1, dtype=np.int64)
+        yield np.stack([a, b])[:, shared * (100 + percent) >= percent * (sizes[a] + sizes[b])]
 
 
 def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -211,53 +183,38 @@ def _sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterat
         yield rest, np.array([0, len(rest)])
 
 
-def propose(members: DataFrame, percent: int, forest: bool) -> DataFrame:
-    """Pairs (``a``, ``b``) of bucket members in different groups that may be linked.
+def _edges(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Few edges (``a``, ``b``) that connect what the pairs of ids connect."""
+    return pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in star_edges(pairs)], ["a", "b"])
+
+
+def propose(members: DataFrame, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) between bucket members; texts that may be linked are connected by them.
 
-    ``members`` has ``key``, ``doc_id``, ``grp``, ``n_shingles`` and ``counts``.
-    A bucket of more than BLOCK members is dealt into blocks, and each pair of
-    blocks is a task's work, so no task holds more than two blocks.
+    ``members`` has ``key``, ``doc_id``, ``n_shingles`` and ``counts``. A bucket
+    of more than BLOCK members is dealt into blocks, and each pair of blocks is a
+    task's work, so no task holds more than two blocks.
     """
-    sizes = members.groupBy("key").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.min("grp").alias("low"), F.max("grp").alias("high")
-    )
-    sizes = write_parquet(sizes.where("low <> high").drop("low", "high"), new_location(members.sparkSession, "buckets"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(sizes, "key").withColumn("block", block)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "doc_id", "grp", "n_shingles", "counts")
-    )
+    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
+    sizes = write_parquet(sizes.where("n > 1").drop("n"), new_location(members.sparkSession, "buckets"))
+    dealt = _dealt(members.join(sizes, "key")).select("key", "i", "j", "doc_id", "n_shingles", "counts")
 
     def proposed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def out(ids: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
-            a, b = ids[pairs[:, 0]], ids[pairs[:, 1]]
-            return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-        for rows, bounds in _sorted_groups(batches, ["key", "i", "j"]):
-            counts = np.diff(bounds)
-            few = np.repeat(counts <= SMALL, counts)
-            columns = [rows[c].to_numpy() for c in ("doc_id", "grp", "n_shingles")]
-            points = unpacked_counts(rows["counts"].to_pylist())
-            ids, groups, sizes = (column[few] for column in columns)
-            pairs = pairs_of_small_groups(points[few], sizes, groups, np.repeat(np.arange(len(counts)), counts)[few], percent)
-            if len(pairs):
-                # Close texts meet in many buckets, so one forest over all of them keeps each pair once at most.
-                known, own = np.unique(ids, return_inverse=True)
-                pairs[:, :2] = own[pairs[:, :2]]
-                pairs = np.unique(pairs, axis=0)
-                yield out(known, spanning_forest(pairs, len(known)) if forest else pairs)
-            for group in np.flatnonzero(counts > SMALL):
-                own = slice(bounds[group], bounds[group + 1])
-                ids, groups, sizes = (column[own] for column in columns)
-                kept = np.zeros((0, 3), np.int64)
-                for pairs in bounded_pairs(points[own], sizes, groups, percent):
-                    if not forest:
-                        yield out(ids, pairs)
-                    else:
-                        kept = spanning_forest(np.concatenate([kept, pairs]), len(ids))
-                if len(kept):
-                    yield out(ids, kept)
+        def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for rows, bounds in _sorted_groups(batches, ["key", "i", "j"]):
+                counts = np.diff(bounds)
+                few = np.repeat(counts <= SMALL, counts)
+                ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
+                points = unpacked_counts(rows["counts"].to_pylist())
+                bucket = np.repeat(np.arange(len(counts)), counts)
+                for a, b in pairs_of_small_groups(points[few], sizes[few], bucket[few], percent):
+                    yield ids[few][a], ids[few][b]
+                for group in np.flatnonzero(counts > SMALL):
+                    own = slice(bounds[group], bounds[group + 1])
+                    for a, b in bounded_pairs(points[own], sizes[own], percent):
+                        yield ids[own][a], ids[own][b]
+
+        yield _edges(pairs())
 
     return (
         dealt.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "doc_id")
@@ -265,26 +222,65 @@ def propose(members: DataFrame, percent: int, forest: bool) -> DataFrame:
     )
 
 
-def verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole shingle sets reach the similarity."""
-    pairs = write_parquet(pairs, new_location(documents.sparkSession, "pairs"))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = rows_that_may_match(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), ids, "doc_id")
-    texts = write_parquet(texts, new_location(documents.sparkSession, "texts"))
-    both = (
-        pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    )
+def _dealt(members: DataFrame) -> DataFrame:
+    """Each row of a group once for every pair of blocks (``i``, ``j``) that its block is in, of ``blocks``."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("block")) | (F.col("blocks") == 1))
+    return members.withColumn("block", block).withColumn("other", F.explode(others)).withColumns(
+        {"i": F.least("block", "other"), "j": F.greatest("block", "other")})
 
-    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(shingle_sets(batch["text_a"], size), shingle_sets(batch["text_b"], size)):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(verified, "a long, b long")
+def first_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, which is not empty, the place of the first one that it reaches over links.
+
+    Every set is compared with those that nothing has reached yet.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    values, cells = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.split(cells, np.cumsum(sizes)[:-1])
+    held, first, left, waiting = np.zeros(len(values), np.int32), np.arange(len(sets)), np.arange(len(sets)), []
+    starts = np.cumsum(sizes) - sizes
+    while len(left):
+        at = waiting.pop() if waiting else left[0]
+        held[own[at]] = 1
+        shared = np.add.reduceat(held[cells], starts)
+        held[own[at]] = 0
+        linked = 100 * shared >= percent * (sizes[left] + sizes[at] - shared)
+        if linked.any():
+            reached = left[linked]
+            first[reached] = first[at]
+            waiting += reached[reached != at].tolist()
+            cells, left = cells[np.repeat(~linked, sizes[left])], left[~linked]
+            starts = np.cumsum(sizes[left]) - sizes[left]
+    return first
+
+
+def linked_in_families(families: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Edges (``a``, ``b``) that connect what links connect, within each family.
+
+    ``families`` has ``doc_id``, ``family`` and ``n_shingles``. Each text is read
+    once and sent to its family, or to each pair of blocks of a large one.
+    """
+    save = lambda df, name: write_parquet(df, new_location(documents.sparkSession, name))
+    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / FAMILY_SHINGLES).cast("int").alias("blocks"))
+    families = save(families.drop("n_shingles").join(blocks, "family"), "families")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = rows_that_may_match(texts, families.select("doc_id"), "doc_id")
+    dealt = _dealt(texts.join(families, "doc_id")).select("family", "i", "j", "doc_id", "text")
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            for rows, bounds in _sorted_groups(batches, ["family", "i", "j"]):
+                ids = rows["doc_id"].to_numpy()
+                sets = list(shingle_sets(rows["text"], size))
+                for low, high in zip(bounds[:-1], bounds[1:]):
+                    filled = [i for i in range(low, high) if len(sets[i])]
+                    if len(filled) > 1:
+                        yield ids[filled], ids[filled][first_linked([sets[i] for i in filled], percent)]
+
+        yield _edges(pairs())
+
+    return dealt.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(linked, "a long, b long")
 
 
 def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> DataFrame:
@@ -319,12 +315,9 @@ def jaccard_groups(documents: DataFrame, size: int = 3, percent: int = 90) -> Da
     # Most keys occur once and are gone by now; of equal sets only one goes on.
     points = save(buckets.join(nodes, "doc_id"), "members")
 
-    links = save(verify(propose(points.withColumn("grp", F.col("doc_id")), percent, True), documents, size, percent), "links")
-    groups = save(connected_components(links), "groups")
-    grouped = points.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    grouped = grouped.withColumn("grp", F.coalesce("component", "doc_id")).drop("component")
-    more = verify(propose(grouped, percent, False), documents, size, percent)
-    groups = save(connected_components(links.union(more)), "groups")
+    families = connected_components(propose(points, percent)).select(F.col("id").alias("doc_id"), F.col("component").alias("family"))
+    families = save(families.join(nodes.select("doc_id", "n_shingles"), "doc_id"), "families")
+    groups = save(connected_components(linked_in_families(families, documents, size, percent)), "groups")
     classes = save(
         classes.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
         .select("digest", F.coalesce("component", "first_id").alias("component_id")),

@@ -11,6 +11,7 @@ import corpus_pipeline
 from papersift.llm.components import connected_components
 from papersift.llm.decontamination import drop_leaks, find_leaks
 from papersift.llm.exact_dedup import deduplicate
+from papersift.llm import jaccard_join
 from papersift.llm.jaccard_join import drop_near_copies, jaccard_groups
 from papersift.llm.mixing import mix_sources, plan_mix, split_quotas, taken_words, targets
 from papersift.llm.passage_dedup import repeated_passages
@@ -73,6 +74,23 @@ def test_pipeline_drops_a_copy_with_scattered_edits(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, documents, "").collect()} == {1, 3}
 
 
+def test_texts_that_may_be_linked_are_not_paired_one_by_one(spark, monkeypatch):
+    import numpy as np
+
+    counts = jaccard_join.packed_counts(np.full(jaccard_join.GROUPS, 2))
+    rows = [(key, i, 128, counts) for key in range(5) for i in range(key, 120)]
+    members = spark.createDataFrame(rows, "key long, doc_id long, n_shingles long, counts binary")
+    found = {(r.a, r.b) for r in jaccard_join.propose(members, 80).collect()}
+    assert {max(pair) for pair in found} == set(range(1, 120)) and len(found) <= 5 * 119
+    # Families that are dealt into blocks give the same groups.
+    words = made_up_text(90, 120).split()
+    texts = [(i, " ".join(words[:i] + ["edited"] * (i % 4) + words[i:])) for i in range(60)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    whole = sorted(tuple(r) for r in jaccard_groups(documents).collect())
+    monkeypatch.setattr(jaccard_join, "FAMILY_SHINGLES", 1000)
+    assert sorted(tuple(r) for r in jaccard_groups(documents).collect()) == whole
+
+
 def test_jaccard_groups_of_no_rows_and_of_rows_without_an_id(spark):
     assert jaccard_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None)], "doc_id long, text string")
