@@ -22,7 +22,7 @@ from papersift.llm import (
     url_filter,
     word_bpe,
 )
-from papersift.session import new_location
+from papersift.session import new_location, write_parquet
 from papersift.sources.tables import read_table
 
 
@@ -79,8 +79,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """Words that a mix weighing the sources 5, 2, 1 in turn takes of every document."""
-    return mixing.taken_words(mixing.plan_mix(read_table(spark, root, "documents"), weights=(5, 2, 1), share=1.5, most=2.0))
+    """Words of every document in a mix weighing the sources 5, 2, 1 in turn, counted in the mixed rows."""
+    documents = read_table(spark, root, "documents")
+    mix = mixing.plan_mix(documents, weights=(5, 2, 1), share=1.5, most=2.0)
+    mixed = write_parquet(mixing.mix_sources(documents, mix=mix), new_location(spark, "mix"))
+    return mixing.taken_words(mix, mixed)
 
 
 def token_file_contents(spark: SparkSession, root: str) -> DataFrame:

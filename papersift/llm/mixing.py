@@ -151,19 +151,34 @@ def _cuts(sizes: DataFrame, partial: list[tuple[int, int, float]]) -> dict[int,
     return {r["number"]: r["cut"] for r in taken.groupBy("number").agg(F.max("place").alias("cut")).collect()}
 
 
-def taken_words(mix: Mix) -> DataFrame:
-    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes) of every document."""
+def taken_words(mix: Mix, mixed: DataFrame | None = None) -> DataFrame:
+    """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words the mix takes) of every document.
+
+    With ``mixed``, the rows that ``mix_sources`` returned for this mix, the copies
+    of each document are counted there; otherwise they are what the mix plans.
+    """
+    columns = ("doc_id", "size", "source_size", "target")
+    if mixed is not None:
+        named = F.broadcast(mix.sources.select(F.col("source").alias("named"), F.col("number").alias("_number")))
+        held = mixed.select("doc_id", "source").join(named, F.col("source").eqNullSafe(F.col("named"))).groupBy(
+            F.col("doc_id").alias("_id"), "_number").agg(F.count("*").alias("held"))
+        # Rows that repeat an id are taken together.
+        rows = mix.sizes.withColumn("rows", F.count("*").over(Window.partitionBy("number", "doc_id")))
+        found = rows.join(held, (F.col("number") == F.col("_number")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        return found.select(*columns, (F.col("size") * F.coalesce(F.expr("held div rows"), F.lit(0))).alias("taken"))
     cuts = mix.draws.groupBy("number", "block").agg(F.collect_list("cut").alias("cuts"))
     copies = F.coalesce(F.size(F.filter("cuts", lambda cut: F.col("place") <= cut)), F.lit(0))
     return mix.sizes.join(F.broadcast(cuts), ["number", "block"], "left").select(
-        "doc_id", "size", "source_size", "target",
-        (F.col("size") * F.when(F.col("cuts").isNull(), 0).otherwise(copies)).alias("taken"),
+        *columns, (F.col("size") * F.when(F.col("cuts").isNull(), 0).otherwise(copies)).alias("taken"),
     )
 
 
-def mix_sources(documents: DataFrame, seed: int = 17, **options) -> DataFrame:
-    """The mixed rows of ``documents``, repeated as often as drawn, shard by shard in random order."""
-    mix = plan_mix(documents, seed=seed, **options)
+def mix_sources(documents: DataFrame, seed: int = 17, mix: Mix | None = None, **options) -> DataFrame:
+    """The mixed rows of ``documents``, repeated as often as drawn, shard by shard in random order.
+
+    ``mix`` is what ``plan_mix`` decided for these documents and this seed; without it that is done first.
+    """
+    mix = mix or plan_mix(documents, seed=seed, **options)
     rows = documents.select(F.struct("*").alias("row"), F.col("source"), _place(seed).alias("place"))
     drawn = _numbered(rows, mix.sources).join(F.broadcast(mix.draws), ["number", "block"]).where("place <= cut")
     order = F.xxhash64(F.lit(seed + 1), F.col("place"), F.col("shard"))

@@ -169,6 +169,11 @@ def test_mix_takes_what_it_reports(spark):
     assert mixed.columns == documents.columns
     counts = collections.Counter(r.doc_id for r in mixed.collect())
     assert all(counts[i] * taken[i].size == taken[i].taken for i in taken)
+    twice = documents.union(documents.where("doc_id % 3 = 0"))
+    mix = plan_mix(twice)
+    rows = mix_sources(twice, mix=mix)
+    assert sorted(taken_words(mix, rows).collect()) == sorted(taken_words(mix).collect())
+    assert taken_words(mix, rows.limit(0)).agg(F.sum("taken")).first()[0] == 0
     assert mix_sources(documents.limit(0)).count() == 0
 
 
