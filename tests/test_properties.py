@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from hypothesis import given, settings
@@ -97,3 +99,16 @@ def test_top_k_is_a_prefix_of_top_k_plus_one(data, q, k, blocks, seed, level):
     shorter = blocked(vecs, data[1], q, k, level, blocks, seed)
     longer = blocked(vecs, data[1], q, k + 1, level, blocks, seed)
     assert longer[:k] == shorter
+
+
+def test_the_scorer_holds_few_scores_at_a_time():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(20_512, 16))
+    sentences = pd.DataFrame({"doc_id": [f"d{i // 3}" for i in range(20_000)], "pos": np.arange(20_000) % 3, "vec": list(vectors[512:])})
+    queries = pd.DataFrame({"query_id": range(512), "qvec": list(vectors[:512]), "k": 3, "pattern": None})
+    tracemalloc.start()
+    found = _score_block("document", hashed=False)(sentences, queries)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 * 512
+    assert peak < 80e6  # all scores in double precision take 82 MB
