@@ -13,8 +13,12 @@ adds into an array by index.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +29,9 @@ HASH_WIDTH = 384
 HASH_MODEL_ID = "hash-384"
 _SIGN_BIT = 2**31
 
+#: Sentence vectors that a task makes at a time; only a longer paper has more.
+VECTORS_AT_ONCE = 2048
+
 
 def token_hashes(text: Column) -> Column:
     """``array<bigint>``: the 32-bit MD5 prefix of each token occurrence."""
@@ -66,17 +73,33 @@ def hashes_to_vector(hashes: pd.Series) -> pd.Series:
     return pd.Series([None if h is None else dense[i] for i, h in enumerate(hashes)])
 
 
-@F.pandas_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
-def hashes_to_vectors(hashes: pd.Series) -> pd.Series:
+def sentence_vectors(papers: pa.Array) -> pa.Array:
+    """Dense vectors of each paper's sentences, given as token hashes; null stays null."""
+    sentences = papers.flatten()
+    counts, lengths = (pc.fill_null(pc.list_value_length(lists), 0).to_numpy() for lists in (papers, sentences))
+    hashes = sentences.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    cells = np.repeat(np.arange(len(sentences)), lengths) * HASH_WIDTH + hashes % HASH_WIDTH
+    values = np.bincount(cells, np.where(hashes >= _SIGN_BIT, -1.0, 1.0), len(sentences) * HASH_WIDTH).astype(np.float64)
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(sentences) + 1) * HASH_WIDTH, pa.int32()), pa.array(values))
+    ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pa.ListArray.from_arrays(ends, vectors, mask=papers.is_null())
+
+
+def sentence_vector_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """``sentence_vectors`` of runs of papers with about VECTORS_AT_ONCE sentences, so that few vectors are held."""
+    for papers in batches:
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(papers), 0).to_numpy())
+        start, before = 0, 0
+        while start < len(papers):
+            stop = max(int(np.searchsorted(ends, before + VECTORS_AT_ONCE, "right")), start + 1)
+            yield sentence_vectors(papers.slice(start, stop - start))
+            start, before = stop, ends[stop - 1]
+
+
+@F.arrow_udf(T.ArrayType(T.ArrayType(T.DoubleType())))
+def hashes_to_vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Dense vectors of each row's per-sentence token hashes; null stays null."""
-    counts = [0 if h is None else len(h) for h in hashes]
-    flat = [s for h in hashes if h is not None for s in h]
-    dense = scatter_rows(flat)
-    out, at = [], 0
-    for h, n in zip(hashes, counts):
-        out.append(None if h is None else list(dense[at:at + n]))
-        at += n
-    return pd.Series(out)
+    yield from sentence_vector_runs(batches)
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))

@@ -6,9 +6,11 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from papersift.functions import hashing
 from papersift.functions.hashing import scatter, scatter_rows
 from papersift.operators.search import _cosines, _score_block
 
@@ -112,3 +114,13 @@ def test_the_scorer_holds_few_scores_at_a_time():
     tracemalloc.stop()
     assert len(found) == 3 * 512
     assert peak < 80e6  # all scores in double precision take 82 MB
+
+
+def test_few_sentence_vectors_are_made_at_a_time(monkeypatch):
+    monkeypatch.setattr(hashing, "VECTORS_AT_ONCE", 5)
+    rng = np.random.default_rng(1)
+    papers = [None if i % 7 == 3 else [rng.integers(0, 2**32, i % 4).tolist() for _ in range(i % 9)] for i in range(60)]
+    column = pa.array(papers, pa.list_(pa.list_(pa.int64())))
+    runs = [run.to_pylist() for run in hashing.sentence_vector_runs(iter([column.slice(0, 9), column.slice(9)]))]
+    assert all(len(run) == 1 or sum(len(paper or []) for paper in run) <= 5 for run in runs)
+    assert [paper for run in runs for paper in run] == [None if paper is None else scatter_rows(paper).tolist() for paper in papers]
