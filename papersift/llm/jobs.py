@@ -82,7 +82,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document in a mix weighing the sources 5, 2, 1 in turn, counted in the mixed rows."""
     documents = read_table(spark, root, "documents")
     mix = mixing.plan_mix(documents, weights=(5, 2, 1), share=1.5, most=2.0)
-    mixed = write_parquet(mixing.mix_sources(documents, mix=mix), new_location(spark, "mix"))
+    mixed = write_parquet(mixing.mix_sources(documents, mix=mix), new_location(spark, "mix"), compression="zstd")
     return mixing.taken_words(mix, mixed)
 
 
