@@ -37,6 +37,9 @@ from papersift.sources import delivery
 
 BATCH_COLUMN = "batch_id"
 
+# What Spark tells of a row read from a file; an empty log has no files.
+_FILE_FIELDS = ", _metadata struct<file_name: string, row_index: bigint>"
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream one table in ``folder``: files or folders of part files named ``<name>*.parquet``.
@@ -72,10 +75,15 @@ def run_to_end(stream: DataFrame, out: str, checkpoint: str,
 
 
 def latest_per_key(log: DataFrame, key: str) -> DataFrame:
-    """The row of the latest batch per key of a log-structured store."""
-    cols = [c for c in log.columns if c not in (key, BATCH_COLUMN)]
-    picked = log.groupBy(key).agg(F.max(F.struct(BATCH_COLUMN, *cols)).alias("_r"))
-    return picked.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    """The row of the latest batch per key of a log-structured store, as read from its files.
+
+    Only keys and places of rows are grouped; everything else, such as a paper's
+    vectors, passes by them in a join that doesn't sort it.
+    """
+    place = F.struct(BATCH_COLUMN, "_metadata.file_name", "_metadata.row_index")
+    rows = log.withColumn("_place", place)
+    latest = rows.groupBy(key).agg(F.max("_place").alias("_place")).select("_place")
+    return rows.join(latest.hint("shuffle_hash"), "_place", "left_semi").drop("_place", BATCH_COLUMN)
 
 
 def _read_log(spark: SparkSession, out: str, schema: str) -> DataFrame:
@@ -105,7 +113,7 @@ def preprocess_stream(spark: SparkSession, records: DataFrame, out: str, checkpo
 
     run_to_end(_current_stream(records), out, checkpoint, build)
     log = _read_log(spark, out, "doc_id string, text string, sentences array<string>, source string, "
-                                "ingested_at timestamp_ntz, batch_id int")
+                                "ingested_at timestamp_ntz, batch_id int" + _FILE_FIELDS)
     return latest_per_key(log, "doc_id").select("doc_id", "text", "sentences", "source", "ingested_at")
 
 
@@ -118,7 +126,7 @@ def embed_stream(spark: SparkSession, records: DataFrame, out: str, checkpoint:
 
     run_to_end(_current_stream(records), out, checkpoint, build)
     log = _read_log(spark, out, "doc_id string, landed_at timestamp_ntz, embeddings array<array<double>>, "
-                                "batch_id int")
+                                "batch_id int" + _FILE_FIELDS)
     return latest_per_key(log, "doc_id").select("doc_id", "landed_at", "embeddings")
 
 

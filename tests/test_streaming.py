@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from papersift.plans import lake_jobs, search_jobs, store_jobs
+from papersift.session import new_location
 from papersift.streaming import jobs
 
 
@@ -97,3 +98,17 @@ def test_ingest_stream_keeps_one_row_per_distinct_line(spark, odd):
     rejected = {no for no, line in zip(table.column("line_no").to_pylist(), table.column("line").to_pylist())
                 if python_verdict(line) is not None}
     assert quarantined == rejected
+
+
+def test_latest_rows_are_picked_without_grouping_vectors(spark):
+    out = new_location(spark, "log")
+    batches = [[("a", 1.0), ("b", 1.0), (None, 1.0)], [("a", 2.0)], [("c", 3.0)]]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame([(key, [[value]]) for key, value in rows], "doc_id string, embeddings array<array<double>>")
+        for _ in range(2 if number else 1):  # a replayed batch appends its rows again
+            batch.write.mode("append").parquet(f"{out}/batch_id={number}")
+    latest = jobs.latest_per_key(spark.read.parquet(out), "doc_id")
+    want = {"a": [[2.0]], "b": [[1.0]], "c": [[3.0]], None: [[1.0]]}
+    assert latest.count() == len(want) and {r.doc_id: r.embeddings for r in latest.collect()} == want
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "embeddings" in line]
